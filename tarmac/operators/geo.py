@@ -106,9 +106,8 @@ def zscore(df: DataFrame, column: str, out: str = "z") -> DataFrame:
 
     Null when the deviation is zero (for example a single row).
     """
-    stats = df.agg(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))
-    mean = stats.select("m").scalar()
-    dev = stats.select("s").scalar()
+    stats = df.agg(F.struct(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))).scalar()
+    mean, dev = stats.getField("m"), stats.getField("s")
     z = F.when(dev > 0, (F.col(column) - mean) / dev)
     return df.withColumn(out, z)
 

@@ -15,6 +15,7 @@ from tarmac.sources.tables import (
     FLIGHT_LINES,
     FLIGHT_RECORDS,
     read_table,
+    spread_over_cores,
 )
 
 
@@ -23,13 +24,14 @@ def record_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_flights(read_table(spark, data_dir, FLIGHT_RECORDS))
 
 
-def line_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed flights ingested from the raw flight lines."""
-    return ingest_flights(read_table(spark, data_dir, FLIGHT_LINES))
+def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw flight lines, spread over all cores for parsing."""
+    return spread_over_cores(read_table(spark, data_dir, FLIGHT_LINES))
 
 
-def flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FLIGHT_LINES)
+def line_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flights ingested from the raw flight lines."""
+    return ingest_flights(flight_lines(spark, data_dir))
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:

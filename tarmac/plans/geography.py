@@ -16,16 +16,27 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import delays, geo
 from tarmac.plans.common import airports, flight_share, line_flights, record_flights
+from tarmac.session import materialize
 
 
-def _airport_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _airport_rows(spark: SparkSession, data_dir: str, scored: bool = False) -> DataFrame:
+    """Origin statistics joined to the directory; checkpointed when they will be scored.
+
+    Scores compare every row with whole-table statistics, each a scalar
+    subquery over these rows. The rows are one per airport line, so writing
+    them once keeps the flight scan and aggregation from running again for
+    every statistic.
+    """
     flights = record_flights(spark, data_dir)
-    return geo.airport_geo(delays.origin_delay_stats(flights), airports(spark, data_dir))
+    rows = geo.airport_geo(delays.origin_delay_stats(flights), airports(spark, data_dir))
+    return materialize(rows) if scored else rows
 
 
-def _route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _route_rows(spark: SparkSession, data_dir: str, scored: bool = False) -> DataFrame:
+    """Route statistics with both ends' coordinates; checkpointed when they will be scored."""
     flights = record_flights(spark, data_dir)
-    return geo.route_geo(delays.route_delay_stats(flights), airports(spark, data_dir))
+    rows = geo.route_geo(delays.route_delay_stats(flights), airports(spark, data_dir))
+    return materialize(rows) if scored else rows
 
 
 def airport_geo_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,37 +81,39 @@ def busy_airports(spark: SparkSession, data_dir: str, min_flights: float | None
 
 def airport_delay_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapped airport's mean delay standardised over all mapped airports."""
-    return (geo.zscore(_airport_rows(spark, data_dir), "avg_delay", "z")
+    return (geo.zscore(_airport_rows(spark, data_dir, scored=True), "avg_delay", "z")
             .select("origin", "line_no", "avg_delay", "z"))
 
 
 def airport_delay_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative delay score of each mapped airport."""
-    return (geo.delay_score(_airport_rows(spark, data_dir))
+    return (geo.delay_score(_airport_rows(spark, data_dir, scored=True))
             .select("origin", "line_no", "n_flights", "avg_delay", "delay_score"))
 
 
 def route_delay_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative delay score of each mapped route."""
-    return geo.delay_score(_route_rows(spark, data_dir))
+    return geo.delay_score(_route_rows(spark, data_dir, scored=True))
 
 
 def airport_traffic_scale(spark: SparkSession, data_dir: str,
                           scale: float = geo.MARKER_SCALE) -> DataFrame:
     """Marker size of each mapped airport, proportional to its traffic."""
-    return (geo.traffic_scale(_airport_rows(spark, data_dir), scale)
+    return (geo.traffic_scale(_airport_rows(spark, data_dir, scored=True), scale)
             .select("origin", "line_no", "n_flights", "marker_size"))
 
 
 def airport_severity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-band colour of each mapped airport."""
-    scored = geo.severity_band(geo.delay_score(_airport_rows(spark, data_dir)), geo.AIRPORT_BANDS)
+    scored = geo.severity_band(geo.delay_score(_airport_rows(spark, data_dir, scored=True)),
+                               geo.AIRPORT_BANDS)
     return scored.select("origin", "line_no", "delay_score", "band")
 
 
 def route_severity_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-band colour of each mapped route."""
-    scored = geo.severity_band(geo.delay_score(_route_rows(spark, data_dir)), geo.ROUTE_BANDS)
+    scored = geo.severity_band(geo.delay_score(_route_rows(spark, data_dir, scored=True)),
+                               geo.ROUTE_BANDS)
     return scored.select("origin", "dest", "avg_delay", "traffic", "delay_score", "band")
 
 
@@ -120,7 +133,7 @@ def route_map_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_ranking(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most delayed mapped airports with their delay scores."""
-    scored = geo.delay_score(_airport_rows(spark, data_dir))
+    scored = geo.delay_score(_airport_rows(spark, data_dir, scored=True))
     ranked = delays.top_by(scored, n, [F.desc("avg_delay"), F.asc("origin"), F.asc("line_no")])
     return ranked.select("rank", "origin", "line_no", "n_flights", "avg_delay", "delay_score")
 
@@ -131,11 +144,11 @@ def airport_delay_map(spark: SparkSession, data_dir: str,
     """The airport delay map from the raw flight lines and directory lines."""
     flights = line_flights(spark, data_dir)
     rows = geo.airport_geo(delays.origin_delay_stats(flights), airports(spark, data_dir))
-    return geo.airport_map(rows, min_flights, exclude)
+    return geo.airport_map(materialize(rows), min_flights, exclude)
 
 
 def route_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route delay map from the raw flight lines and directory lines."""
     flights = line_flights(spark, data_dir)
     rows = geo.route_geo(delays.route_delay_stats(flights), airports(spark, data_dir))
-    return geo.route_map(rows)
+    return geo.route_map(materialize(rows))

@@ -15,6 +15,7 @@ distributed fit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
@@ -30,7 +31,7 @@ from tarmac.plans.common import (
     record_flights,
     resolve_origin,
 )
-from tarmac.session import fresh_path
+from tarmac.session import fresh_path, materialize
 
 # A stored rule-of-thumb model: late evening departures leave late. With
 # years around 2007 the margin 0.1 * hour - 0.001 * year turns positive from
@@ -38,6 +39,19 @@ from tarmac.session import fresh_path
 EVENING_RULE_WEIGHTS = {"year": -0.001, "hour": 0.1}
 
 
+# Rows per partition of a training table. Every L-BFGS iteration runs one
+# task per partition, so small tables get few partitions and large ones
+# spread over as many tasks as their size needs.
+TRAINING_ROWS_PER_PARTITION = 500_000
+
+
+def training_copy(rows: DataFrame) -> DataFrame:
+    """Checkpoint training rows and size their partitions for repeated scans."""
+    copy = materialize(rows)
+    n = copy.count()
+    return copy.coalesce(max(1, math.ceil(n / TRAINING_ROWS_PER_PARTITION)))
+
+
 def _origin_records(spark: SparkSession, data_dir: str, origin: str | None) -> DataFrame:
     flights = record_flights(spark, data_dir)
     return delays.flights_from(flights, resolve_origin(flights, origin))
@@ -99,11 +113,16 @@ def destination_delay_rate(spark: SparkSession, data_dir: str,
 
 def origin_model_rows(spark: SparkSession, data_dir: str,
                       origin: str | None = None) -> tuple[str, DataFrame]:
-    """The chosen origin and its ingested flights with label, hour and split."""
+    """The chosen origin and its ingested flights with label, hour and split.
+
+    The rows are checkpointed: the encoders and every L-BFGS iteration scan
+    them, and the copy spares re-parsing the raw lines each time.
+    """
     flights = line_flights(spark, data_dir)
     origin = resolve_origin(flights, origin)
     rows = m.with_label(_with_known_hour(delays.flights_from(flights, origin)))
-    return origin, m.train_test_split(rows, "line_id")
+    rows = rows.select("line_id", *m.NUMERIC_FEATURES, "dest", "dep_delay", "label")
+    return origin, training_copy(m.train_test_split(rows, "line_id"))
 
 
 def fit_origin_model(spark: SparkSession, data_dir: str, origin: str | None = None,
@@ -199,7 +218,8 @@ def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: flo
     busy = [r["origin"] for r in delays.origin_delay_stats(flights)
             .where(F.col("n_flights") >= F.lit(min_flights)).select("origin").collect()]
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
-    rows = m.train_test_split(rows, "record_id")
+    rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
+    rows = training_copy(m.train_test_split(rows, "record_id"))
     train = rows.where(F.col("split") == "train")
     model = m.per_origin_pipeline().fit(train)
     model.write().overwrite().save(model_path or fresh_path(spark, "per_origin_models"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +38,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def _use_as_checkpoint_dir(spark: SparkSession, folder: str) -> str:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for tables, models and stream progress.
 
@@ -49,7 +55,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
-        return configured.rstrip("/")
+        return _use_as_checkpoint_dir(spark, configured.rstrip("/"))
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
@@ -62,6 +68,17 @@ def shared_dir(spark: SparkSession) -> str:
         "or pass explicit output paths")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used for small summaries that several whole-table statistics read, and
+    for training rows that an iterative fit scans many times: the expensive
+    plan below runs once, and the copy survives the loss of any executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, kind: str) -> str:
     """A new, unused path under the shared folder for one written artefact."""
     return f"{shared_dir(spark)}/tarmac/{kind}/{uuid.uuid4().hex}"

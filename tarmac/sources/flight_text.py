@@ -156,23 +156,26 @@ def reject_reasons(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Add ``reason``: why ingest keeps or drops each line.
 
     The first that applies of 'header', 'short' (fewer than 19 fields),
-    'bad_strict', 'bad_decimal', else 'kept'.
+    'bad_strict', 'bad_decimal', else 'kept'. Each line is split once and
+    its fields typed in a projection; the reason then reads the typed values.
     """
     if header is None:
         header = header_line(lines)
-    fields = F.split(F.col("value"), ",", -1)
+    split = lines.withColumn("_fields", F.split(F.col("value"), ",", -1))
+    typed = split.select(*lines.columns, F.size("_fields").alias("_n"),
+                         *_typed_fields(F.col("_fields")))
     strict_bad = F.lit(False)
-    for pos in STRICT_FIELDS:
-        strict_bad = strict_bad | strict_int(F.get(fields, pos)).isNull()
+    for name in STRICT_FIELDS.values():
+        strict_bad = strict_bad | F.col(name).isNull()
     decimal_bad = F.lit(False)
-    for pos in TRUNCATING_FIELDS:
-        decimal_bad = decimal_bad | truncating_int(F.get(fields, pos)).isNull()
+    for name in TRUNCATING_FIELDS.values():
+        decimal_bad = decimal_bad | F.col(name).isNull()
     reason = (F.when(_is_header(header), "header")
-              .when(F.size(fields) < MIN_FIELDS, "short")
+              .when(F.col("_n") < MIN_FIELDS, "short")
               .when(strict_bad, "bad_strict")
               .when(decimal_bad, "bad_decimal")
               .otherwise("kept"))
-    return lines.withColumn("reason", reason)
+    return typed.select(*lines.columns, reason.alias("reason"))
 
 
 def reject_summary(lines: DataFrame, header: str | None = None) -> DataFrame:

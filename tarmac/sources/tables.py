@@ -25,6 +25,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core when it arrives in fewer splits than cores.
+
+    Parsing raw text is CPU-bound; a small or unsplittable file would
+    otherwise be parsed by one task while the other cores wait. Input that
+    already has a split per core is left as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac.functions.columns import is_delayed, scheduled_hour
+from tarmac.sources.records import is_valid_flight
 
 HOURS = range(25)
 
@@ -62,6 +63,25 @@ def route_delay_stats(flights: DataFrame) -> DataFrame:
         F.avg("dep_delay").alias("avg_delay"))
 
 
+def exclusion_summary(records: DataFrame) -> DataFrame:
+    """Landed rows per origin and why the delay analyses leave some out.
+
+    The analyses use only rows whose thirteen flight fields are present, so
+    cancelled and diverted flights vanish from every statistic. This counts,
+    per origin, all landed rows, the valid ones, the cancelled, the diverted
+    (not cancelled) and the remaining rows with a missing field.
+    """
+    valid = is_valid_flight()
+    cancelled = F.col("cancelled") == 1
+    diverted = (F.col("diverted") == 1) & ~cancelled
+    return records.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(valid).alias("n_valid"),
+        F.count_if(~valid & cancelled).alias("n_cancelled"),
+        F.count_if(~valid & diverted).alias("n_diverted"),
+        F.count_if(~valid & ~cancelled & ~diverted).alias("n_incomplete"))
+
+
 def route_distance(routes: DataFrame) -> DataFrame:
     """Each route's mean distance cut toward zero to whole miles."""
     return routes.select("origin", "dest", F.col("avg_distance").cast("int").alias("distance"))

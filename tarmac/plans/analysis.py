@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_delayed, scheduled_hour
 from tarmac.operators import delays, geo
-from tarmac.plans.common import airports, record_flights, resolve_origin
+from tarmac.plans.common import airports, record_flights, records, resolve_origin
 
 _FLIGHT_FIELDS = ["record_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
                   "crs_dep_time", "arr_time", "crs_arr_time", "carrier", "dep_delay",
@@ -131,6 +131,11 @@ def weekday_hour_delay_all_origins(spark: SparkSession, data_dir: str) -> DataFr
     return delays.weekday_hour_delay_all_origins(record_flights(spark, data_dir))
 
 
+def record_exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows per origin, split into valid, cancelled, diverted and incomplete."""
+    return delays.exclusion_summary(records(spark, data_dir))
+
+
 def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile departure delay per origin."""
     return delays.delay_quantiles(record_flights(spark, data_dir))

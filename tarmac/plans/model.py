@@ -203,9 +203,10 @@ def unscorable_requests(spark: SparkSession, data_dir: str, origin: str | None =
     return left.select("request_id", "dest", "submitted_at")
 
 
-def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: float | None = None,
-                            min_share: float = 0.02, model_path: str | None = None) -> DataFrame:
-    """Train and evaluate one model per busy origin in one distributed fit.
+def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float | None = None,
+                          min_share: float = 0.02, model_path: str | None = None,
+                          ) -> tuple[PipelineModel, DataFrame]:
+    """Fit one model per busy origin in one distributed fit; return it and the split rows.
 
     Busy origins have at least ``min_flights`` valid flights (by default
     ``min_share`` of all valid flights). Each origin's rows with a known hour
@@ -220,9 +221,27 @@ def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: flo
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))
-    train = rows.where(F.col("split") == "train")
-    model = m.per_origin_pipeline().fit(train)
+    model = m.per_origin_pipeline().fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path or fresh_path(spark, "per_origin_models"))
+    return model, rows
+
+
+def per_origin_model_coefficients(spark: SparkSession, data_dir: str,
+                                  min_flights: float | None = None) -> DataFrame:
+    """Every busy origin's own coefficients: six numbers and one per destination."""
+    model, _ = fit_per_origin_models(spark, data_dir, min_flights)
+    return m.per_origin_coefficients(spark, model)
+
+
+def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: float | None = None,
+                            min_share: float = 0.02, model_path: str | None = None) -> DataFrame:
+    """Train and evaluate one model per busy origin in one distributed fit.
+
+    See ``fit_per_origin_models``; the result has each origin's training and
+    test sizes, held-out confusion counts and accuracy.
+    """
+    model, rows = fit_per_origin_models(spark, data_dir, min_flights, min_share, model_path)
+    train = rows.where(F.col("split") == "train")
     scored = m.predict_delay(model, rows.where(F.col("split") == "test"))
     tested = m.with_accuracy(m.confusion_counts(scored, by=["origin"]))
     trained = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n_train"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.sources.flight_text import FLIGHT_COLUMNS
@@ -21,6 +21,11 @@ FLIGHT_KEY = ["year", "month", "day_of_month", "carrier", "flight_num", "origin"
               "crs_dep_time"]
 
 
+def is_valid_flight() -> Column:
+    """True when all thirteen flight fields of a row are present."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FLIGHT_COLUMNS])
+
+
 def valid_flights(records: DataFrame) -> DataFrame:
     """Rows whose thirteen flight fields are all present.
 
@@ -28,5 +33,4 @@ def valid_flights(records: DataFrame) -> DataFrame:
     drop out, as they do when the raw file is parsed. The null checks are
     pushed down to the Parquet scan.
     """
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in FLIGHT_COLUMNS])
-    return records.where(present)
+    return records.where(is_valid_flight())

@@ -62,6 +62,7 @@ CASES = [
     ("unscorable_requests", delay_model.unscorable_requests),
     ("dedupe_flight_records", records.dedupe_flight_records),
     ("latest_flight_versions", records.latest_flight_versions),
+    ("record_exclusion_summary", analysis.record_exclusion_summary),
 ]
 
 

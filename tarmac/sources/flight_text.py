@@ -33,7 +33,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import is_delayed, scheduled_hour, strict_int, truncating_int
+from tarmac.functions.columns import (
+    DECIMAL_PATTERN,
+    STRICT_INT_PATTERN,
+    is_delayed,
+    scheduled_hour,
+    strict_int,
+    truncating_int,
+)
 
 # Positions and names of the strict integer fields.
 STRICT_FIELDS = {0: "year", 1: "month", 2: "day_of_month", 3: "day_of_week",
@@ -56,6 +63,29 @@ _POSITION = {name: pos for fields in (STRICT_FIELDS, TRUNCATING_FIELDS, VERBATIM
              for pos, name in fields.items()}
 
 
+def _line_pattern() -> str:
+    """One anchored pattern for a line whose first 19 fields have a flight's form.
+
+    Strict positions hold integer text, truncating positions decimal text,
+    all others anything but a comma; more fields may follow. A line matching
+    it still fails when a number does not fit 32 bits.
+    """
+    strict = STRICT_INT_PATTERN[1:-1]
+    decimal = DECIMAL_PATTERN[1:-1]
+    fields = []
+    for pos in range(MIN_FIELDS):
+        if pos in STRICT_FIELDS:
+            fields.append(f"(?:{strict})")
+        elif pos in TRUNCATING_FIELDS:
+            fields.append(f"(?:{decimal})")
+        else:
+            fields.append("[^,]*")
+    return "(?s)^" + ",".join(fields) + "(?:,.*)?$"
+
+
+FLIGHT_LINE_PATTERN = _line_pattern()
+
+
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw on-time text files (plain or compressed, e.g. ``.bz2``) as lines.
 
@@ -147,9 +177,28 @@ def ingest_flights(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Raw lines to typed flights with ``dep_delayed`` and ``hour``.
 
     Header lines and malformed lines are dropped; repeated lines stay, each
-    under its own ``line_id``.
+    under its own ``line_id``. The result equals ``drop_malformed`` of
+    ``parse_flight_fields`` plus the two derived columns, computed more
+    cheaply: one pattern checks the form of the whole line, so the fields are
+    typed with plain casts, and the filter that the optimizer places at the
+    scan holds no per-field patterns.
     """
-    return add_flight_labels(drop_malformed(parse_flight_fields(lines, header)))
+    body = drop_header(lines, header).where(F.col("value").rlike(FLIGHT_LINE_PATTERN))
+    fields = body.select("line_id", F.split(F.col("value"), ",", -1).alias("_f"))
+    typed = []
+    for name in FLIGHT_COLUMNS:
+        raw = F.get(F.col("_f"), _POSITION[name])
+        if name in STRICT_FIELDS.values():
+            typed.append(F.trim(raw).try_cast("int").alias(name))
+        elif name in TRUNCATING_FIELDS.values():
+            typed.append(F.trim(raw).try_cast("double").try_cast("int").alias(name))
+        else:
+            typed.append(raw.alias(name))
+    flights = fields.select("line_id", *typed)
+    in_range = F.lit(True)
+    for name in NUMERIC_COLUMNS:
+        in_range = in_range & F.col(name).isNotNull()
+    return add_flight_labels(flights.where(in_range))
 
 
 def reject_reasons(lines: DataFrame, header: str | None = None) -> DataFrame:

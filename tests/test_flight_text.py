@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tarmac.sources import flight_text as ft
@@ -124,3 +126,49 @@ def test_scan_lines_reads_plain_and_bzip2_files(spark):
     per_file = {r["source_file"]: r["n"] for r in
                 lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sorted(per_file.values()) == [13, 13]
+
+
+# Field texts mixing valid numbers, decimals, junk and edge forms; invented for the test.
+_TEXTS = ["", "NA", " 12 ", "12", "-3", "+7", "2400", "900.0", "-3.9", "40.9", "1e3", ".5",
+          "5.", "12d", "inf", "99999999999", "2147483648", "-2147483648", "AA", " JFK", "x y",
+          "1 2", "\t8", "0", "3\r"]
+
+
+_NUMBERS = ["12", " 12 ", "-3", "+7", "2400", "-3.9", "40.9", "1e3", ".5", "5.", "0", "\t8",
+            "3\r", "-2147483648"]
+
+
+@st.composite
+def _line(draw):
+    n = draw(st.integers(15, 22))
+    numeric = set(ft.STRICT_FIELDS) | set(ft.TRUNCATING_FIELDS)
+    return [draw(st.sampled_from(_NUMBERS) if i in numeric and draw(st.integers(0, 9)) else
+                 st.sampled_from(_TEXTS)) for i in range(n)]
+
+
+@given(st.lists(_line(), min_size=1, max_size=25))
+@settings(max_examples=30, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+def test_fast_ingest_equals_parse_then_drop(spark, rows):
+    values = [HEADER] + [",".join(r) for r in rows]
+    lines = spark.createDataFrame(line_rows(values), LINE_SCHEMA)
+    fast = sorted(tuple(r) for r in ft.ingest_flights(lines).collect())
+    slow = ft.add_flight_labels(ft.drop_malformed(ft.parse_flight_fields(lines)))
+    assert fast == sorted(tuple(r) for r in slow.collect())
+    _kept_counts.append(len(fast))
+
+
+_kept_counts: list[int] = []
+
+
+def test_property_run_kept_some_lines():
+    assert sum(_kept_counts) > 0
+
+
+def test_fast_ingest_keeps_valid_lines_of_every_form(spark):
+    good = "2007,1,2,3, 1840.0 ,+900,-5,1200,A A,x,y,z,w,v,u,1e1,,NA,3\r"
+    lines = spark.createDataFrame(line_rows([HEADER, good]), LINE_SCHEMA)
+    row = ft.ingest_flights(lines).first()
+    assert (row["dep_time"], row["crs_dep_time"], row["arr_time"], row["dep_delay"]) == \
+        (1840, 900, -5, 10)
+    assert (row["carrier"], row["origin"], row["dest"], row["distance"]) == ("A A", "", "NA", 3)

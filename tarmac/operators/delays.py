@@ -31,11 +31,16 @@ def with_hour(flights: DataFrame) -> DataFrame:
     return flights.withColumn("hour", scheduled_hour("crs_dep_time"))
 
 
-def with_delay_label(flights: DataFrame) -> DataFrame:
-    """Add ``dep_delayed`` unless the flights already carry it."""
-    if "dep_delayed" in flights.columns:
-        return flights
-    return flights.withColumn("dep_delayed", is_delayed("dep_delay"))
+def with_delay_label(flights: DataFrame, threshold: int | None = None) -> DataFrame:
+    """Add ``dep_delayed``: more than ``threshold`` minutes late (15 by default).
+
+    Flights that already carry the label keep it unless a threshold is given.
+    """
+    if threshold is None:
+        if "dep_delayed" in flights.columns:
+            return flights
+        return flights.withColumn("dep_delayed", is_delayed("dep_delay"))
+    return flights.withColumn("dep_delayed", is_delayed("dep_delay", threshold))
 
 
 def flights_from(flights: DataFrame, origin: str) -> DataFrame:
@@ -170,6 +175,11 @@ def weekday_hour_matrix(flights: DataFrame, origin: str,
     return late.groupBy("day_of_week").agg(*cells)
 
 
+def preview(df: DataFrame, n: int = 5, order_by: list | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` the first ``n`` in that order, repeatably."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def top_by(df: DataFrame, n: int, order: list) -> DataFrame:
     """First ``n`` rows in ``order`` with ``rank`` 1..n.
 

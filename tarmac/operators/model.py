@@ -64,14 +64,20 @@ def train_test_split(flights: DataFrame, key: str, seed: int = SPLIT_SEED,
                         .otherwise("test")))
 
 
-def destination_index(flights: DataFrame) -> DataFrame:
-    """``dest, n_flights, dest_index``: destinations by descending count, ties by code.
+def category_index(flights: DataFrame, column: str = "dest") -> DataFrame:
+    """``<column>, n_flights, <column>_index``: values by descending count, ties by code.
 
-    The ranking runs over one row per destination, not per flight.
+    The ranking runs over one row per distinct value (an airport code), not
+    per flight, so the window over it is small.
     """
-    counts = flights.groupBy("dest").agg(F.count(F.lit(1)).alias("n_flights"))
-    order = Window.orderBy(F.desc("n_flights"), F.asc("dest"))
-    return counts.withColumn("dest_index", (F.row_number().over(order) - 1).cast("int"))
+    counts = flights.groupBy(column).agg(F.count(F.lit(1)).alias("n_flights"))
+    order = Window.orderBy(F.desc("n_flights"), F.asc(column))
+    return counts.withColumn(f"{column}_index", (F.row_number().over(order) - 1).cast("int"))
+
+
+def destination_index(flights: DataFrame) -> DataFrame:
+    """``dest, n_flights, dest_index``: destinations by descending count, ties by code."""
+    return category_index(flights, "dest")
 
 
 def _dest_indexer(handle_invalid: str) -> StringIndexer:

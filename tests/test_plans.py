@@ -46,3 +46,20 @@ def test_whole_table_scores_use_a_scalar_subquery(spark, sf0001):
     plan = _plan(geography.airport_delay_score(spark, sf0001))
     assert "Subquery" in plan
     assert "Window" not in plan
+
+
+def test_no_cartesian_products_or_python_in_any_summary_job(spark, sf0001):
+    from tarmac.__main__ import jobs
+    learned = {"delay_model_training", "delay_model_evaluation", "delay_predictions",
+               "what_if_delay_scoring", "delay_models_per_origin", "per_origin_model_coefficients",
+               "latest_flight_versions", "dedupe_flight_records", "ingest_flight_file"}
+    checked = 0
+    for name, job in sorted(jobs().items()):
+        if name in learned:
+            continue
+        plan = _plan(job(spark, sf0001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                    "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
+        checked += 1
+    assert checked >= 40

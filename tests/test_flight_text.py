@@ -136,14 +136,18 @@ _TEXTS = ["", "NA", " 12 ", "12", "-3", "+7", "2400", "900.0", "-3.9", "40.9", "
 
 _NUMBERS = ["12", " 12 ", "-3", "+7", "2400", "-3.9", "40.9", "1e3", ".5", "5.", "0", "\t8",
             "3\r", "-2147483648"]
+# A valid record to mutate; invented for the test.
+_VALID = ["2007", "1", "2", "3", "915", "900", "1215", "1200", "AA", "1", "N1", "180", "180",
+          "160", "15", "15", "JFK", "LAX", "2475"]
 
 
 @st.composite
 def _line(draw):
-    n = draw(st.integers(15, 22))
-    numeric = set(ft.STRICT_FIELDS) | set(ft.TRUNCATING_FIELDS)
-    return [draw(st.sampled_from(_NUMBERS) if i in numeric and draw(st.integers(0, 9)) else
-                 st.sampled_from(_TEXTS)) for i in range(n)]
+    fields = list(_VALID) + draw(st.lists(st.sampled_from(_TEXTS), max_size=3))
+    for i in draw(st.sets(st.integers(0, len(fields) - 1), max_size=3)):
+        fields[i] = draw(st.sampled_from(_TEXTS + _NUMBERS))
+    keep = draw(st.integers(15, len(fields))) if draw(st.integers(0, 4)) == 0 else len(fields)
+    return fields[:keep]
 
 
 @given(st.lists(_line(), min_size=1, max_size=25))
@@ -155,14 +159,6 @@ def test_fast_ingest_equals_parse_then_drop(spark, rows):
     fast = sorted(tuple(r) for r in ft.ingest_flights(lines).collect())
     slow = ft.add_flight_labels(ft.drop_malformed(ft.parse_flight_fields(lines)))
     assert fast == sorted(tuple(r) for r in slow.collect())
-    _kept_counts.append(len(fast))
-
-
-_kept_counts: list[int] = []
-
-
-def test_property_run_kept_some_lines():
-    assert sum(_kept_counts) > 0
 
 
 def test_fast_ingest_keeps_valid_lines_of_every_form(spark):

@@ -142,6 +142,12 @@ def destinations(flights: DataFrame, origin: str) -> DataFrame:
     return flights_from(flights, origin).select("dest").distinct()
 
 
+def carrier_slots(carriers: Sequence[str | None], k: int = 3) -> list[str | None]:
+    """Exactly ``k`` carrier slots; missing slots hold None, which matches no flight."""
+    listed = list(carriers)[:k]
+    return listed + [None] * (k - len(listed))
+
+
 def carrier_month_pivot(flights: DataFrame, origin: str,
                         carriers: Sequence[str]) -> DataFrame:
     """A row per month of ``origin``'s late departures, a column per listed carrier.

@@ -112,7 +112,7 @@ def carrier_month_pivot(spark: SparkSession, data_dir: str, origin: str | None =
     origin = resolve_origin(flights, origin)
     if carriers is None:
         carriers = delays.top_carriers(delays.flights_from(flights, origin), 3)
-    return delays.carrier_month_pivot(flights, origin, _three(carriers))
+    return delays.carrier_month_pivot(flights, origin, delays.carrier_slots(carriers))
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
@@ -144,9 +144,3 @@ def approx_delay_quantiles_by_origin(spark: SparkSession, data_dir: str) -> Data
 def approx_destination_count_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct destinations per origin."""
     return delays.destination_count_estimate(record_flights(spark, data_dir))
-
-
-def _three(carriers: Sequence[str]) -> list:
-    """Exactly three carrier slots; missing carriers get a code no flight has."""
-    listed = list(carriers)[:3]
-    return listed + [None] * (3 - len(listed))

@@ -73,8 +73,7 @@ def carrier_month_chart(spark: SparkSession, data_dir: str, origin: str | None =
     origin = resolve_origin(flights, origin)
     if carriers is None:
         carriers = delays.top_carriers(delays.flights_from(flights, origin), 3)
-    listed = list(carriers)[:3]
-    return delays.carrier_month_pivot(flights, origin, listed + [None] * (3 - len(listed)))
+    return delays.carrier_month_pivot(flights, origin, delays.carrier_slots(carriers))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:

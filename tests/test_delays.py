@@ -20,6 +20,12 @@ def test_origin_stats(flights):
     got = {r["origin"]: (r["n_flights"], r["avg_delay"]) for r in
            delays.origin_delay_stats(flights).collect()}
     assert got == {"JFK": (5, pytest.approx(19.6)), "LAX": (1, 60.0), "CLE": (1, 0.0)}
+    assert sum(n for n, _ in got.values()) == flights.count()
+
+
+def test_carrier_slots_pad_to_three():
+    assert delays.carrier_slots(["AA"]) == ["AA", None, None]
+    assert delays.carrier_slots(["AA", "UA", "US", "DL"]) == ["AA", "UA", "US"]
 
 
 def test_route_stats_and_distance(flights):

@@ -92,6 +92,12 @@ def route_distance(routes: DataFrame) -> DataFrame:
     return routes.select("origin", "dest", F.col("avg_distance").cast("int").alias("distance"))
 
 
+def route_distance_between(routes: DataFrame, origin: str, dest: str) -> DataFrame:
+    """The whole-mile mean distance of one route (no row when it is not flown)."""
+    return route_distance(routes.where((F.col("origin") == F.lit(origin))
+                                       & (F.col("dest") == F.lit(dest))))
+
+
 def busiest_origin(flights: DataFrame) -> str | None:
     """The origin with the most flights, ties broken by the smaller code."""
     row = (flights.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))

@@ -220,6 +220,13 @@ def what_if_rows(requests: DataFrame, route_distances: DataFrame,
                     F.lit(year).alias("year"), F.lit(day_of_month).alias("day_of_month")))
 
 
+def score_what_if(model: PipelineModel, requests: DataFrame, route_distances: DataFrame,
+                  year: int = WHAT_IF_YEAR, day_of_month: int = WHAT_IF_DAY_OF_MONTH) -> DataFrame:
+    """Probability and 0/1 prediction of a late departure for each scorable request."""
+    scored = predict_delay(model, what_if_rows(requests, route_distances, year, day_of_month))
+    return scored.withColumn("prediction", F.col("prediction").cast("int"))
+
+
 def unscorable(requests: DataFrame, route_distances: DataFrame) -> DataFrame:
     """Requests whose destination the origin does not serve, compared exactly."""
     return requests.join(route_distances.select("dest"), "dest", "left_anti")

@@ -188,11 +188,10 @@ def what_if_delay_scoring(spark: SparkSession, data_dir: str, origin: str | None
     origin = resolve_origin(flights, origin)
     model, rows, _ = fit_origin_model(spark, data_dir, origin, model_path)
     accuracy = _evaluation(model, rows).select("accuracy").scalar()
-    requests = m.what_if_rows(delay_requests(spark, data_dir), _route_distances(flights, origin))
-    scored = m.predict_delay(model, requests)
+    scored = m.score_what_if(model, delay_requests(spark, data_dir),
+                             _route_distances(flights, origin))
     return scored.select("request_id", "dest", "month", "day_of_week", "hour", "distance",
-                         "probability", F.col("prediction").cast("int").alias("prediction"),
-                         accuracy.alias("accuracy"))
+                         "probability", "prediction", accuracy.alias("accuracy"))
 
 
 def unscorable_requests(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:

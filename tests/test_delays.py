@@ -38,6 +38,9 @@ def test_route_stats_and_distance(flights):
     dist = {(r["origin"], r["dest"]): r["distance"] for r in
             delays.route_distance(routes).collect()}
     assert dist[("JFK", "CLE")] == 425
+    assert [r["distance"] for r in delays.route_distance_between(routes, "JFK", "CLE")
+            .collect()] == [425]
+    assert delays.route_distance_between(routes, "CLE", "ZZZ").count() == 0
     assert sum(r["traffic"] for r in got.values()) == flights.count()
 
 

@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_text(name: str) -> str:
     """The SQL text of ``sql/<name>.sql``."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Jobs with a statement in plans/sql return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import analysis, geography, ingest, records, reference_sql
+from tarmac.plans import analysis, geography, ingest, records, sql_text
 from tarmac.plans import model as delay_model
 from tests.conftest import assert_same_rows, duck
 
@@ -67,9 +67,9 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf0001, name, job):
+def test_job_matches_sql_text(spark, sf0001, name, job):
     got = job(spark, sf0001)
-    want = duck(sf0001).execute(reference_sql(name))
+    want = duck(sf0001).execute(sql_text(name))
     assert [f.name for f in got.schema.fields] == [d[0] for d in want.description]
     assert_same_rows(got.collect(), want.fetchall())
 
@@ -78,7 +78,7 @@ def test_destination_estimate_is_within_five_percent(spark, sf0001):
     got = {r["origin"]: (r["n_flights"], r["n_dest_approx"]) for r in
            analysis.approx_destination_count_by_origin(spark, sf0001).collect()}
     exact = {r[0]: (r[1], r[2]) for r in
-             duck(sf0001).execute(reference_sql("exact_destination_count_by_origin")).fetchall()}
+             duck(sf0001).execute(sql_text("exact_destination_count_by_origin")).fetchall()}
     assert got.keys() == exact.keys()
     for origin, (n, d) in exact.items():
         assert got[origin][0] == n

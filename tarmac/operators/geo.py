@@ -72,19 +72,27 @@ def route_geo(routes: DataFrame, airports: DataFrame) -> DataFrame:
                          "avg_delay", "traffic")
 
 
+def directory_lines_per_code(airports: DataFrame) -> DataFrame:
+    """``iata, n_lines``: how many directory lines carry each non-null code.
+
+    Joining a summary to this instead of the directory itself tells how many
+    rows the directory join would give, without producing them.
+    """
+    counts = (airports.where(F.col("iata").isNotNull()).groupBy("iata")
+              .agg(F.count(F.lit(1)).alias("n_lines")))
+    return broadcast_if_small(counts)
+
+
 def airport_join_drops(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Flight codes, as origin or destination, that match no directory IATA code.
 
-    Each role is counted per code first, so the union and anti-join that
-    follow see one row per code and role rather than one per flight.
+    One scan: each flight yields its two (code, role) pairs, which a single
+    aggregate with a map-side partial step counts per code, so the anti-join
+    sees one row per code rather than one per flight.
     """
-    as_origin = flights.groupBy(F.col("origin").alias("code")).agg(
-        F.count(F.lit(1)).alias("n_as_origin"), F.lit(0).cast("bigint").alias("n_as_dest"))
-    as_dest = flights.groupBy(F.col("dest").alias("code")).agg(
-        F.lit(0).cast("bigint").alias("n_as_origin"), F.count(F.lit(1)).alias("n_as_dest"))
-    per_code = (as_origin.unionByName(as_dest).groupBy("code")
-                .agg(F.sum("n_as_origin").alias("n_as_origin"),
-                     F.sum("n_as_dest").alias("n_as_dest")))
+    roles = flights.select(F.expr("stack(2, origin, 1, 0, dest, 0, 1) AS (code, o, d)"))
+    per_code = roles.groupBy("code").agg(F.sum("o").cast("bigint").alias("n_as_origin"),
+                                         F.sum("d").cast("bigint").alias("n_as_dest"))
     known = _directory(airports).select(F.col("iata").alias("code"))
     return per_code.join(known, "code", "left_anti")
 

@@ -46,17 +46,21 @@ def flight_row_counts(spark: SparkSession, data_dir: str, origin: str | None = N
     """The sizes the analysis checks, as one row.
 
     Valid flights, those from ``origin``, distinct origins, and origin rows
-    left after matching the airport directory.
+    left after matching the airport directory (an origin counts once per
+    directory line with its code). All four come from one aggregate over the
+    per-origin summary, so the flights are scanned once.
     """
     flights = record_flights(spark, data_dir)
     origin = resolve_origin(flights, origin)
-    matched = geo.airport_geo(delays.origin_delay_stats(flights), airports(spark, data_dir))
-    n_matched = matched.agg(F.count(F.lit(1))).scalar()
-    return flights.agg(
-        F.count(F.lit(1)).alias("n_valid"),
-        F.count_if(F.col("origin") == F.lit(origin)).alias("n_from_origin"),
-        F.countDistinct("origin").alias("n_origins"),
-    ).select("n_valid", "n_from_origin", "n_origins", n_matched.alias("n_origin_rows_matched"))
+    per_origin = delays.origin_delay_stats(flights)
+    lines = geo.directory_lines_per_code(airports(spark, data_dir))
+    joined = per_origin.join(lines, per_origin["origin"] == lines["iata"], "left")
+    return joined.agg(
+        F.coalesce(F.sum("n_flights"), F.lit(0)).cast("bigint").alias("n_valid"),
+        F.coalesce(F.sum(F.when(F.col("origin") == F.lit(origin), F.col("n_flights"))),
+                   F.lit(0)).cast("bigint").alias("n_from_origin"),
+        F.count(F.lit(1)).alias("n_origins"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("n_origin_rows_matched"))
 
 
 def flights_from_origin(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:

@@ -21,8 +21,8 @@ from tarmac.functions.columns import decimal_double, strict_int
 
 # One CSV field: a quoted field with doubled inner quotes, or unquoted text.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-# A whole line made of such fields; an unterminated quote fails to match.
-WELL_FORMED_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*+$"
+# A whole line of at least twelve such fields; an unterminated quote fails to match.
+WELL_FORMED_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{11,}}+$"
 # Each field with the comma before it, for extraction.
 FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
 NULL_TOKEN = "\\N"
@@ -61,13 +61,13 @@ def parse_airport_lines(lines: DataFrame, header: bool = False) -> DataFrame:
     the file has a header would do. Numeric fields that do not parse are null.
     """
     value = F.col("value")
+    # The pattern also requires twelve fields, so the filter pushed to the
+    # scan needs no field extraction of its own.
     usable = (~value.rlike(r"^\s*$")) & value.rlike(WELL_FORMED_PATTERN)
     if header:
         usable = usable & (F.col("line_no") != 1)
     tokens = F.regexp_extract_all(value, F.lit(FIELD_PATTERN), 1)
-    rows = (lines.where(usable)
-            .select("line_no", F.transform(tokens, _unquote).alias("_f"))
-            .where(F.size("_f") >= len(AIRPORT_FIELDS)))
+    rows = lines.where(usable).select("line_no", F.transform(tokens, _unquote).alias("_f"))
     typed = []
     for pos, (name, kind) in enumerate(AIRPORT_FIELDS):
         raw = F.get(F.col("_f"), pos)

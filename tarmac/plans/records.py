@@ -10,6 +10,7 @@ touches, so a late correction costs one month's partition, not the table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +31,35 @@ def dedupe_flight_records(spark: SparkSession, data_dir: str, out_path: str | No
     return written.select(*landed.columns)
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame,
-                table_exists: bool) -> None:
+def _stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException:
+        return None
+
+
+def _progress_path(table_path: str) -> str:
+    return f"{table_path}/_merged_batches"
+
+
+def merged_through(spark: SparkSession, table_path: str):
+    """The start of the last load batch merged into the table, or None."""
+    try:
+        return spark.read.parquet(_progress_path(table_path)).agg(F.max("batch_start")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge one load batch into the latest-version table at ``table_path``.
 
     Only the (year, month) partitions present in the batch are read and
     replaced (dynamic partition overwrite); all other partitions stay as
-    they are.
+    they are. Merging a batch twice gives the same table as merging it once.
     """
     columns = batch.columns
-    if not table_exists:
+    stored = _stored_table(spark, table_path)
+    if stored is None:
         merged = latest_versions(batch)
         (merged.select(*columns).write.mode("errorifexists")
          .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
@@ -48,8 +68,8 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     in_touched = F.lit(False)
     for year, month in touched:
         in_touched = in_touched | ((F.col("year") == year) & (F.col("month") == month))
-    stored = spark.read.parquet(table_path).where(in_touched)
-    stored = stored.select(*[F.col(c).cast(batch.schema[c].dataType) for c in columns])
+    stored = stored.where(in_touched).select(
+        *[F.col(c).cast(batch.schema[c].dataType) for c in columns])
     merged = merge_latest(stored, batch).select(*columns)
     # Dynamic overwrite writes the new partitions to a staging folder and
     # swaps them in at commit, after every task has read the old files.
@@ -63,16 +83,22 @@ def latest_flight_versions(spark: SparkSession, data_dir: str, out_path: str | N
     """Build the latest-version table by merging load batches in ``loaded_at`` order.
 
     Batches are the records loaded within one ``batch_unit`` (a
-    ``date_trunc`` unit such as 'month' or 'week'); the number of batches is
-    the number of such periods, which the driver lists once.
+    ``date_trunc`` unit such as 'month' or 'week'); the driver lists the
+    periods once. After each merge the batch is appended to a progress log
+    beside the table, so a rerun on the same ``out_path`` after a failure
+    resumes with the first batch not yet merged.
     """
     landed = records(spark, data_dir)
     period = F.date_trunc(batch_unit, "loaded_at")
     periods = [r[0] for r in landed.select(period.alias("p")).distinct().orderBy("p").collect()]
     table_path = out_path or fresh_path(spark, "latest_flights")
-    for i, start in enumerate(periods):
-        batch = landed.where(period == F.lit(start))
-        merge_batch(spark, table_path, batch, table_exists=i > 0)
+    done = merged_through(spark, table_path)
+    for start in periods:
+        if done is not None and start <= done:
+            continue
+        merge_batch(spark, table_path, landed.where(period == F.lit(start)))
+        (spark.createDataFrame([(start,)], "batch_start timestamp_ntz")
+         .write.mode("append").parquet(_progress_path(table_path)))
     if not periods:
         return latest_versions(landed)
     table = spark.read.parquet(table_path)

@@ -64,3 +64,25 @@ def test_merging_batches_in_load_order_equals_one_pass(spark, data, n_batches):
         stored = spark.createDataFrame(merge_latest(stored, batch).collect(), SCHEMA)
         lower = upper
     assert sorted(tuple(r) for r in stored.collect()) == one_pass
+
+
+def test_latest_versions_job_resumes_and_reruns_idempotently(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tarmac.plans import records as pr
+    folder = tempfile.mkdtemp(prefix="tarmac-records-")
+    rows = [_row(i, i % 7, (i * 13) % 40, (i * 11) % 95) for i in range(120)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("month", F.lit(1) + F.col("flight_num") % 3)
+    df.write.parquet(f"{folder}/flight_records.parquet")
+    one_pass = sorted(tuple(r) for r in latest_versions(df).collect())
+    table = f"{folder}/latest"
+    first = df.where(F.date_trunc("month", "loaded_at") == F.lit(T0))
+    pr.merge_batch(spark, table, first)
+    (spark.createDataFrame([(T0,)], "batch_start timestamp_ntz")
+     .write.parquet(f"{table}/_merged_batches"))
+    resumed = pr.latest_flight_versions(spark, folder, out_path=table)
+    assert sorted(tuple(r) for r in resumed.select(*df.columns).collect()) == one_pass
+    again = pr.latest_flight_versions(spark, folder, out_path=table)
+    assert sorted(tuple(r) for r in again.select(*df.columns).collect()) == one_pass

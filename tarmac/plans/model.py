@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,19 +126,34 @@ def origin_model_rows(spark: SparkSession, data_dir: str,
     return origin, training_copy(m.train_test_split(rows, "line_id"))
 
 
+def saved_model(spark: SparkSession, model_path: str | None) -> PipelineModel | None:
+    """The model kept at ``model_path``, or None when there is none."""
+    if not model_path:
+        return None
+    try:
+        spark.read.text(f"{model_path}/metadata")
+    except AnalysisException:
+        return None
+    return PipelineModel.load(model_path)
+
+
 def fit_origin_model(spark: SparkSession, data_dir: str, origin: str | None = None,
                      model_path: str | None = None, reg_param: float = 0.0,
                      ) -> tuple[PipelineModel, DataFrame, str]:
-    """Train the model on the origin's training rows and keep it at ``model_path``.
+    """The origin's model, trained on its training rows and kept at ``model_path``.
 
-    Returns the model, the origin's split rows and where the model was saved
-    (a new folder under the shared checkpoint folder by default).
+    A model already kept at ``model_path`` is loaded and reused; otherwise the
+    model is trained and saved there (a new folder under the shared
+    checkpoint folder by default). Returns the model, the origin's split rows
+    and the model's folder.
     """
     _, rows = origin_model_rows(spark, data_dir, origin)
-    model = m.train_delay_model(rows.where(F.col("split") == "train"), reg_param)
-    path = model_path or fresh_path(spark, "delay_model")
-    model.write().overwrite().save(path)
-    return model, rows, path
+    model = saved_model(spark, model_path)
+    if model is None:
+        model = m.train_delay_model(rows.where(F.col("split") == "train"), reg_param)
+        model_path = model_path or fresh_path(spark, "delay_model")
+        model.write().save(model_path)
+    return model, rows, model_path
 
 
 def delay_model_training(spark: SparkSession, data_dir: str, origin: str | None = None,
@@ -210,7 +226,8 @@ def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float
     Busy origins have at least ``min_flights`` valid flights (by default
     ``min_share`` of all valid flights). Each origin's rows with a known hour
     are split by a hash of ``record_id``; the joint model is kept at
-    ``model_path`` (or under the shared checkpoint folder).
+    ``model_path`` (or under the shared checkpoint folder), and a model
+    already kept there is reused.
     """
     flights = record_flights(spark, data_dir)
     if min_flights is None:
@@ -220,8 +237,10 @@ def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))
-    model = m.per_origin_pipeline().fit(rows.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_path or fresh_path(spark, "per_origin_models"))
+    model = saved_model(spark, model_path)
+    if model is None:
+        model = m.per_origin_pipeline().fit(rows.where(F.col("split") == "train"))
+        model.write().save(model_path or fresh_path(spark, "per_origin_models"))
     return model, rows
 
 

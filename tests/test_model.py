@@ -162,3 +162,10 @@ def test_per_origin_coefficients_reproduce_the_margin(spark, sf001):
         margin = sum(coefs[(r["origin"], f)] * r[f] for f in m.NUMERIC_FEATURES)
         margin += coefs.get((r["origin"], f"dest={r['dest']}"), 0.0)
         assert math.isclose(margin, r["rawPrediction"][1], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_kept_model_is_reused_not_replaced(spark, sf001, origin_fit):
+    model, _, path = origin_fit
+    again, _, same = pm.fit_origin_model(spark, sf001, model_path=path)
+    assert same == path
+    assert list(again.stages[-1].coefficients) == list(model.stages[-1].coefficients)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import decimal_double, strict_int
+from tarmac.sources.tables import number_lines
 
 # One CSV field: a quoted field with doubled inner quotes, or unquoted text.
 _FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
@@ -36,15 +37,8 @@ AIRPORT_COLUMNS = ["line_no"] + [name for name, _ in AIRPORT_FIELDS]
 
 
 def scan_airport_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read an airport directory file as ``(line_no, value)`` rows.
-
-    The directory is a few thousand lines, so numbering them with a window
-    over one ordered partition is cheap and keeps file order.
-    """
-    from pyspark.sql.window import Window
-    raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), "value")
-    return raw.select(F.row_number().over(Window.orderBy("_pos")).cast("bigint").alias("line_no"),
-                      "value")
+    """Read an airport directory file as ``(line_no, value)`` rows, numbered from 1."""
+    return number_lines(spark.read.text(path))
 
 
 def _unquote(token):

@@ -9,6 +9,7 @@ scan because every operator downstream is a built-in expression.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FLIGHT_LINES = "flight_lines"
 FLIGHT_RECORDS = "flight_records"
@@ -38,6 +39,29 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1, 2, ...) to the rows of a text read, in file order.
+
+    Each split's rows are counted (one small job returning one number per
+    split); a split's offset is the count of the splits before it, and a row's
+    place within its split comes from ``monotonically_increasing_id``, whose
+    low 33 bits count rows within a partition. No row moves between tasks.
+    """
+    tagged = lines.select(F.spark_partition_id().alias("_split"),
+                          F.monotonically_increasing_id().alias("_id"), "*")
+    counts = sorted((r["_split"], r["n"]) for r in
+                    tagged.groupBy("_split").agg(F.count(F.lit(1)).alias("n")).collect())
+    if not counts:
+        return lines.select(F.lit(None).cast("bigint").alias("line_no"), "*").limit(0)
+    pairs, offset = [], 0
+    for split, n in counts:
+        pairs += [F.lit(split), F.lit(offset)]
+        offset += n
+    start = F.create_map(*pairs)[F.col("_split")]
+    within = F.col("_id") - F.shiftleft(F.col("_split").cast("bigint"), 33)
+    return tagged.select((start + within + 1).cast("bigint").alias("line_no"), *lines.columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the written table.

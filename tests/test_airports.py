@@ -57,3 +57,21 @@ def test_read_airport_file_numbers_lines_in_file_order(spark):
     got = read_airport_file(spark, path).orderBy("line_no").collect()
     assert [r["airport_id"] for r in got] == [1, 2, 3, 4]
     assert [r["line_no"] for r in got] == [1, 2, 3, 4]
+
+
+def test_line_numbers_follow_file_order_across_many_splits(spark):
+    from tarmac.sources.airports import scan_airport_lines
+    folder = tempfile.mkdtemp(prefix="tarmac-airports-")
+    path = os.path.join(folder, "airports.dat")
+    lines = [f'{i},"Field {i}","City","Country","A{i:02d}","ZZZZ",1.0,2.0,3,0,"N","Etc/Zone"'
+             for i in range(1, 301)]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        scanned = scan_airport_lines(spark, path)
+        assert scanned.rdd.getNumPartitions() > 5
+        got = [(r["line_no"], r["value"]) for r in scanned.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import delays, geo
 from tarmac.operators import model as m
 from tarmac.plans.common import resolve_origin
+from tarmac.plans.model import training_copy
 from tarmac.session import materialize
 from tarmac.sources.airports import read_airport_file
 from tarmac.sources.flight_text import ingest_flights, scan_lines
@@ -65,7 +66,7 @@ def model_evaluation_from_files(spark: SparkSession, flight_files: str,
     flights = flights_from_files(spark, flight_files)
     origin = resolve_origin(flights, origin)
     rows = m.with_label(delays.flights_from(flights, origin).where(F.col("hour").isNotNull()))
-    rows = materialize(m.train_test_split(rows, "line_id"))
+    rows = training_copy(m.train_test_split(rows, "line_id"))
     model = m.train_delay_model(rows.where(F.col("split") == "train"), reg_param)
     scored = m.predict_delay(model, rows.where(F.col("split") == "test"))
     return m.with_accuracy(m.confusion_counts(scored))

@@ -64,11 +64,11 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
         (merged.select(*columns).write.mode("errorifexists")
          .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
         return
-    touched = [tuple(r) for r in batch.select(*PARTITION_COLUMNS).distinct().collect()]
-    in_touched = F.lit(False)
-    for year, month in touched:
-        in_touched = in_touched | ((F.col("year") == year) & (F.col("month") == month))
-    stored = stored.where(in_touched).select(
+    # The (year, month) pairs of one batch are bounded by the calendar months
+    # in the data, so they are broadcast; the semi-join on the partition
+    # columns lets dynamic partition pruning read only the touched partitions.
+    touched = F.broadcast(batch.select(*PARTITION_COLUMNS).distinct())
+    stored = stored.join(touched, PARTITION_COLUMNS, "left_semi").select(
         *[F.col(c).cast(batch.schema[c].dataType) for c in columns])
     merged = merge_latest(stored, batch).select(*columns)
     # Dynamic overwrite writes the new partitions to a staging folder and

@@ -149,16 +149,20 @@ def project_point(lat: str, lng: str, prefix: str = "") -> list[Column]:
     return [mercator_x(lng).alias(f"{prefix}x"), mercator_y(lat).alias(f"{prefix}y")]
 
 
-def label_flag(min_flights: int = LABEL_MIN_FLIGHTS,
+def label_flag(min_flights: float | Column = LABEL_MIN_FLIGHTS,
                exclude: Sequence[str] = LABEL_EXCLUDE) -> Column:
-    """True for airports busy enough to be labelled on the map."""
+    """True for airports busy enough to be labelled on the map.
+
+    ``min_flights`` is a number or a column expression such as a scalar
+    subquery over the data.
+    """
     flag = F.col("n_flights") > F.lit(min_flights)
     if exclude:
         flag = flag & ~F.col("origin").isin(*exclude)
     return flag
 
 
-def busy_airports(airport_rows: DataFrame, min_flights: int = LABEL_MIN_FLIGHTS,
+def busy_airports(airport_rows: DataFrame, min_flights: float | Column = LABEL_MIN_FLIGHTS,
                   exclude: Sequence[str] = LABEL_EXCLUDE) -> DataFrame:
     """Joined airports with more than ``min_flights`` flights, less ``exclude``."""
     return airport_rows.where(label_flag(min_flights, exclude))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.operators.delays import busiest_origin
 from tarmac.sources.airports import parse_airport_lines
@@ -53,9 +52,3 @@ def resolve_origin(flights: DataFrame, origin: str | None) -> str:
         return origin
     found = busiest_origin(flights)
     return "" if found is None else found
-
-
-def flight_share(flights: DataFrame, share: float) -> float:
-    """``share`` of the number of flights, as a threshold on flight counts."""
-    n = flights.agg(F.count(F.lit(1))).first()[0]
-    return n * share

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import delays, geo
-from tarmac.plans.common import airports, flight_share, line_flights, record_flights
+from tarmac.plans.common import airports, line_flights, record_flights
 from tarmac.session import materialize
 
 
@@ -71,11 +71,14 @@ def busy_airports(spark: SparkSession, data_dir: str, min_flights: float | None
     """Mapped airports busy enough to label.
 
     ``min_flights`` defaults to ``min_share`` of all valid flights, so the
-    threshold follows the size of the data.
+    threshold follows the size of the data. The per-origin summary is
+    checkpointed, and both the total and the join read it: one flight scan.
     """
+    per_origin = materialize(delays.origin_delay_stats(record_flights(spark, data_dir)))
     if min_flights is None:
-        min_flights = flight_share(record_flights(spark, data_dir), min_share)
-    rows = geo.busy_airports(_airport_rows(spark, data_dir), min_flights, exclude)
+        min_flights = per_origin.agg(F.sum("n_flights") * F.lit(min_share)).scalar()
+    rows = geo.airport_geo(per_origin, airports(spark, data_dir))
+    rows = geo.busy_airports(rows, min_flights, exclude)
     return rows.select("origin", "line_no", "n_flights", "lat", "lng")
 
 

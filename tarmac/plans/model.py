@@ -25,13 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import delays
 from tarmac.operators import model as m
-from tarmac.plans.common import (
-    delay_requests,
-    flight_share,
-    line_flights,
-    record_flights,
-    resolve_origin,
-)
+from tarmac.plans.common import delay_requests, line_flights, record_flights, resolve_origin
 from tarmac.session import fresh_path, materialize
 
 # A stored rule-of-thumb model: late evening departures leave late. With
@@ -230,10 +224,11 @@ def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float
     already kept there is reused.
     """
     flights = record_flights(spark, data_dir)
+    per_origin = materialize(delays.origin_delay_stats(flights))
     if min_flights is None:
-        min_flights = flight_share(flights, min_share)
-    busy = [r["origin"] for r in delays.origin_delay_stats(flights)
-            .where(F.col("n_flights") >= F.lit(min_flights)).select("origin").collect()]
+        min_flights = per_origin.agg(F.sum("n_flights")).first()[0] * min_share
+    busy = [r["origin"] for r in per_origin.where(F.col("n_flights") >= F.lit(min_flights))
+            .select("origin").collect()]
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))

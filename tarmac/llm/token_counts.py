@@ -9,6 +9,8 @@ Only other segments go through the merges, once each while they are remembered.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,12 @@ class SegmentCounts(dict):
         return len(self.processor.encode(text.decode("utf-8", "replace")))
 
 
+@lru_cache(1)
+def shared_counts(model: bytes) -> SegmentCounts:
+    """This process's counts, so that tasks after the first find them filled."""
+    return SegmentCounts(model)
+
+
 def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its token count.
 
@@ -73,7 +81,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches):
-        counts = SegmentCounts(model.value)
+        counts = shared_counts(model.value)
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column("text")]
             tokens = [counts.of(t) for t in texts]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,12 @@ class ByteLevelEncoder(dict):
             return self.whole(text)
 
 
+@lru_cache(1)
+def shared_encoder(definition: str) -> ByteLevelEncoder:
+    """This process's encoder, so that tasks after the first find its memo filled."""
+    return ByteLevelEncoder(definition)
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
                       shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encode every text of ``docs`` (``doc_id``, ``text``) into a new store at ``path``.
@@ -91,7 +98,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def shards(batches):
-        encode, part, shard = ByteLevelEncoder(definition.value).encode, TaskContext.get().partitionId(), 0
+        encode, part, shard = shared_encoder(definition.value).encode, TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         ids, tokens, size = [], [], 0
 

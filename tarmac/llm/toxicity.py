@@ -60,7 +60,10 @@ def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = RIDGE, s
     for _ in range(steps):
         p = _sigmoid(x @ weights)
         slope = x.T @ (p - target) + penalty * weights
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), slope)
+        weights -= step
+        if np.abs(step).max() < 1e-4:
+            break
     return weights
 
 

@@ -23,6 +23,8 @@ BUCKET_BITS = 14
 DIMENSIONS = 16
 # Labelled texts of one language that are sampled for training, on average.
 TEXTS_PER_LANGUAGE = 400
+# More values than this in the language column are taken for an error.
+MOST_LANGUAGES = 500
 # Bytes handled at once in a long text.
 PIECE = 1 << 20
 # Share of accepted predictions that may be wrong.
@@ -149,10 +151,14 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     text's length; only those reach the driver.
     """
     labelled = docs.where("lang is not null and doc_id is not null and text is not null")
-    counts = labelled.groupBy("lang").agg(F.count("lang").alias("n")).withColumnRenamed("lang", "counted")
+    counts = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    if not counts:
+        return train([], [], [])
+    n = F.create_map(*[F.lit(x) for row in counts for x in row])[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (labelled.join(counts, F.col("lang") == F.col("counted"))
-              .where(draw * F.col("n") < texts_per_language)
+    sample = (labelled.where(draw * n < texts_per_language)
               .select("doc_id", "lang", F.col("text").cast("binary").alias("text")))
 
     def features(batches):

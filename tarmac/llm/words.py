@@ -59,7 +59,7 @@ def run_hashes(words: list[bytes], length: int) -> np.ndarray:
 
 
 # Entries a worker's memo of encoded segments may hold before it starts afresh.
-MEMO_ENTRIES = 1_000_000
+MEMO_ENTRIES = 500_000
 
 # A run of spaces and newlines with the run of other characters after it. Both
 # tokenizer families below never join a character to white space that follows

@@ -219,9 +219,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their near-duplicate group, columns unchanged.
 
-    A row that repeats another's doc_id and text is dropped as well.
+    A row that repeats another's doc_id and text is dropped as well. Rows without a
+    doc_id stay, each text once.
     """
-    kept = (near_duplicate_groups(docs, shingle_words, similarity).where("kept")
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
+    no_id = docs.sparkSession.range(1).select(F.lit(None).cast("long").alias("_kept_id"))
+    kept = (near_duplicate_groups(docs, shingle_words, similarity).where("kept and doc_id is not null")
+            .select(F.col("doc_id").alias("_kept_id")).distinct().unionByName(no_id))
     stay = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_kept_id"]), "left_semi")
     return stay.dropDuplicates(["doc_id", "text"])

@@ -42,7 +42,7 @@ class WaveletMatrix:
             low, high = values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]
             zeros[level] = len(low)
             values = np.concatenate((low, high))
-        per_block = np.bitwise_count(planes.reshape(levels, blocks, -1)).sum(axis=2, dtype=np.uint32)
+        per_block = np.bitwise_count(planes.reshape(levels, blocks, BLOCK // 8)).sum(axis=2, dtype=np.uint32)
         ranks = np.cumsum(per_block, axis=1, dtype=np.uint32) - per_block
         return cls(length, planes, ranks, zeros, alphabet.astype(np.uint32))
 

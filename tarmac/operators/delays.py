@@ -149,8 +149,13 @@ def destinations(flights: DataFrame, origin: str) -> DataFrame:
 
 
 def carrier_slots(carriers: Sequence[str | None], k: int = 3) -> list[str | None]:
-    """Exactly ``k`` carrier slots; missing slots hold None, which matches no flight."""
-    listed = list(carriers)[:k]
+    """Exactly ``k`` carrier slots; missing slots hold None, which matches no flight.
+
+    More than ``k`` carriers are an error, since the cross-tab has no column for them.
+    """
+    listed = list(carriers)
+    if len(listed) > k:
+        raise ValueError(f"at most {k} carriers, got {len(listed)}")
     return listed + [None] * (k - len(listed))
 
 

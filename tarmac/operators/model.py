@@ -80,8 +80,13 @@ def destination_index(flights: DataFrame) -> DataFrame:
     return category_index(flights, "dest")
 
 
+def _dest_code() -> SQLTransformer:
+    """Add ``dest_code``, the code with a prefix: an encoder takes no empty string."""
+    return SQLTransformer(statement="SELECT *, concat('dest=', dest) AS dest_code FROM __THIS__")
+
+
 def _dest_indexer(handle_invalid: str) -> StringIndexer:
-    return StringIndexer(inputCol="dest", outputCol="dest_index",
+    return StringIndexer(inputCol="dest_code", outputCol="dest_index",
                          stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
 
 
@@ -92,6 +97,7 @@ def encoding_pipeline(handle_invalid: str = "error") -> Pipeline:
     the fit never saw.
     """
     return Pipeline(stages=[
+        _dest_code(),
         _dest_indexer(handle_invalid),
         OneHotEncoder(inputCols=["dest_index"], outputCols=["dest_vec"], dropLast=False),
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "dest_vec"], outputCol="features"),
@@ -100,14 +106,14 @@ def encoding_pipeline(handle_invalid: str = "error") -> Pipeline:
 
 def one_hot_destinations(flights: DataFrame) -> DataFrame:
     """Fit the destination index on ``flights``; add ``dest_index`` and ``dest_vec``."""
-    stages = encoding_pipeline().getStages()[:2]
-    return Pipeline(stages=stages).fit(flights).transform(flights)
+    stages = encoding_pipeline().getStages()[:3]
+    return Pipeline(stages=stages).fit(flights).transform(flights).drop("dest_code")
 
 
 def encode_features(flights: DataFrame) -> DataFrame:
     """Fit the destination encoding on ``flights`` and add ``dest_index``,
     ``dest_vec`` and ``features`` as vectors."""
-    return encoding_pipeline().fit(flights).transform(flights)
+    return encoding_pipeline().fit(flights).transform(flights).drop("dest_code")
 
 
 def as_arrays(df: DataFrame, *columns: str) -> DataFrame:
@@ -132,8 +138,7 @@ def train_delay_model(train: DataFrame, reg_param: float = 0.0, max_iter: int =
 
 def feature_names(model: PipelineModel) -> list[str]:
     """Names of the model's feature slots: the six numbers, ``dest=CODE``…, ``dest=?``."""
-    labels = model.stages[0].labelsArray[0]
-    return [*NUMERIC_FEATURES, *[f"dest={code}" for code in labels], UNSEEN_DEST]
+    return [*NUMERIC_FEATURES, *model.stages[1].labelsArray[0], UNSEEN_DEST]
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -244,11 +249,11 @@ def per_origin_pipeline(reg_param: float = 0.0, max_iter: int = 100,
     no origin's rows are ever gathered into one task.
     """
     route_key = SQLTransformer(statement=(
-        "SELECT *, to_json(named_struct('origin', origin, 'dest', dest)) AS route_key "
-        "FROM __THIS__"))
+        "SELECT *, to_json(named_struct('origin', origin, 'dest', dest)) AS route_key, "
+        "concat('origin=', origin) AS origin_code FROM __THIS__"))
     return Pipeline(stages=[
         route_key,
-        StringIndexer(inputCol="origin", outputCol="origin_index", handleInvalid="keep"),
+        StringIndexer(inputCol="origin_code", outputCol="origin_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["origin_index"], outputCols=["origin_vec"], dropLast=False),
         VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="numbers"),
         Interaction(inputCols=["origin_vec", "numbers"], outputCol="origin_numbers"),
@@ -262,7 +267,7 @@ def per_origin_pipeline(reg_param: float = 0.0, max_iter: int = 100,
 
 def per_origin_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """``origin, feature, coefficient`` of every origin's block in a joint model."""
-    origins = model.stages[1].labelsArray[0]
+    origins = [code.removeprefix("origin=") for code in model.stages[1].labelsArray[0]]
     routes = model.stages[5].labelsArray[0]
     weights = model.stages[-1].coefficients.toArray().tolist()
     k = len(NUMERIC_FEATURES)

@@ -66,7 +66,10 @@ def model_evaluation_from_files(spark: SparkSession, flight_files: str,
     flights = flights_from_files(spark, flight_files)
     origin = resolve_origin(flights, origin)
     rows = m.with_label(delays.flights_from(flights, origin).where(F.col("hour").isNotNull()))
-    rows = training_copy(m.train_test_split(rows, "line_id"))
+    # Line ids depend on how the files were split; a flight's own values don't.
+    values = [c for c in rows.columns if c != "line_id"]
+    rows = rows.withColumn("flight", F.to_json(F.struct(*values)))
+    rows = training_copy(m.train_test_split(rows, "flight").drop("flight"))
     model = m.train_delay_model(rows.where(F.col("split") == "train"), reg_param)
     scored = m.predict_delay(model, rows.where(F.col("split") == "test"))
     return m.with_accuracy(m.confusion_counts(scored))

@@ -214,24 +214,26 @@ def unscorable_requests(spark: SparkSession, data_dir: str, origin: str | None =
 
 def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float | None = None,
                           min_share: float = 0.02, model_path: str | None = None,
-                          ) -> tuple[PipelineModel, DataFrame]:
+                          ) -> tuple[PipelineModel | None, DataFrame]:
     """Fit one model per busy origin in one distributed fit; return it and the split rows.
 
     Busy origins have at least ``min_flights`` valid flights (by default
     ``min_share`` of all valid flights). Each origin's rows with a known hour
     are split by a hash of ``record_id``; the joint model is kept at
     ``model_path`` (or under the shared checkpoint folder), and a model
-    already kept there is reused.
+    already kept there is reused. Without a busy origin there is no model.
     """
     flights = record_flights(spark, data_dir)
     per_origin = materialize(delays.origin_delay_stats(flights))
     if min_flights is None:
-        min_flights = per_origin.agg(F.sum("n_flights")).first()[0] * min_share
+        min_flights = (per_origin.agg(F.sum("n_flights")).first()[0] or 0) * min_share
     busy = [r["origin"] for r in per_origin.where(F.col("n_flights") >= F.lit(min_flights))
             .select("origin").collect()]
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))
+    if not busy:
+        return None, rows
     model = saved_model(spark, model_path)
     if model is None:
         model = m.per_origin_pipeline().fit(rows.where(F.col("split") == "train"))
@@ -243,6 +245,8 @@ def per_origin_model_coefficients(spark: SparkSession, data_dir: str,
                                   min_flights: float | None = None) -> DataFrame:
     """Every busy origin's own coefficients: six numbers and one per destination."""
     model, _ = fit_per_origin_models(spark, data_dir, min_flights)
+    if model is None:
+        return spark.createDataFrame([], "origin string, feature string, coefficient double")
     return m.per_origin_coefficients(spark, model)
 
 
@@ -254,6 +258,9 @@ def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: flo
     test sizes, held-out confusion counts and accuracy.
     """
     model, rows = fit_per_origin_models(spark, data_dir, min_flights, min_share, model_path)
+    if model is None:
+        return spark.createDataFrame([], "origin string, n_train bigint, n_test bigint, n_test_delayed bigint, "
+                                         "tp bigint, tn bigint, fp bigint, fn bigint, accuracy double")
     train = rows.where(F.col("split") == "train")
     scored = m.predict_delay(model, rows.where(F.col("split") == "test"))
     tested = m.with_accuracy(m.confusion_counts(scored, by=["origin"]))

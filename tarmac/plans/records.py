@@ -61,7 +61,8 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     stored = _stored_table(spark, table_path)
     if stored is None:
         merged = latest_versions(batch)
-        (merged.select(*columns).write.mode("errorifexists")
+        # A first merge that died leaves a folder without any table in it.
+        (merged.select(*columns).write.mode("append")
          .partitionBy(*PARTITION_COLUMNS).parquet(table_path))
         return
     # The (year, month) pairs of one batch are bounded by the calendar months
@@ -86,17 +87,20 @@ def latest_flight_versions(spark: SparkSession, data_dir: str, out_path: str | N
     ``date_trunc`` unit such as 'month' or 'week'); the driver lists the
     periods once. After each merge the batch is appended to a progress log
     beside the table, so a rerun on the same ``out_path`` after a failure
-    resumes with the first batch not yet merged.
+    resumes with the last batch merged, whose period may have grown since.
     """
     landed = records(spark, data_dir)
     period = F.date_trunc(batch_unit, "loaded_at")
+    length = F.expr(f"interval 1 {batch_unit}")
     periods = [r[0] for r in landed.select(period.alias("p")).distinct().orderBy("p").collect()]
     table_path = out_path or fresh_path(spark, "latest_flights")
     done = merged_through(spark, table_path)
     for start in periods:
-        if done is not None and start <= done:
+        # The last merged period may have been landing still, so it is merged again.
+        if done is not None and start < done:
             continue
-        merge_batch(spark, table_path, landed.where(period == F.lit(start)))
+        merge_batch(spark, table_path, landed.where(
+            (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start) + length)))
         (spark.createDataFrame([(start,)], "batch_start timestamp_ntz")
          .write.mode("append").parquet(_progress_path(table_path)))
     if not periods:

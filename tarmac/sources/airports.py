@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import decimal_double, strict_int
 from tarmac.sources.tables import number_lines
 
-# One CSV field: a quoted field with doubled inner quotes, or unquoted text.
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-# A whole line of at least twelve such fields; an unterminated quote fails to match.
-WELL_FORMED_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{11,}}+$"
-# Each field with the comma before it, for extraction.
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# One CSV field: a quoted field with doubled inner quotes, or unquoted text, in
+# which a quote is an ordinary character unless it comes first.
+_FIELD = r'(?:"(?:[^"]|"")*+"|(?!")[^,]*+)'
+# A whole line of at least twelve such fields whose quotes are all closed.
+WELL_FORMED_PATTERN = rf'^(?=[^"]*+(?:"[^"]*+"[^"]*+)*+$){_FIELD}(?:,{_FIELD}){{11,}}+$'
+# Each field with the comma before it; the line is given one in front.
+FIELD_PATTERN = rf",({_FIELD})"
 NULL_TOKEN = "\\N"
 
 # Declared columns of the first twelve fields, in file order.
@@ -60,7 +61,7 @@ def parse_airport_lines(lines: DataFrame, header: bool = False) -> DataFrame:
     usable = (~value.rlike(r"^\s*$")) & value.rlike(WELL_FORMED_PATTERN)
     if header:
         usable = usable & (F.col("line_no") != 1)
-    tokens = F.regexp_extract_all(value, F.lit(FIELD_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD_PATTERN), 1)
     rows = lines.where(usable).select("line_no", F.transform(tokens, _unquote).alias("_f"))
     typed = []
     for pos, (name, kind) in enumerate(AIRPORT_FIELDS):

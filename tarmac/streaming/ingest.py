@@ -13,8 +13,9 @@ Exactly once, across stops and restarts:
   replacing what is there, so a batch that is replayed after a failure
   overwrites its earlier partial output instead of adding to it.
 
-The header is the first line of the first delivery. The first micro-batch
-stores it beside the table; later batches and restarts read it from there.
+The header is the line with the smallest ``line_id`` among all files present when
+the first micro-batch runs, in whatever order they are read. That batch stores it
+beside the table; later batches and restarts read it from there.
 """
 
 from __future__ import annotations
@@ -41,12 +42,16 @@ def stored_header(spark: SparkSession, table_dir: str) -> str | None:
     return None if row is None else row["value"]
 
 
-def _write_batch(table_dir: str):
+def _landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{landing_dir}/*")
+
+
+def _write_batch(landing_dir: str, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         header = stored_header(spark, table_dir)
         if header is None:
-            header = header_line(batch)
+            header = header_line(_landed_lines(spark, landing_dir))
             if header is None:
                 return
             (spark.createDataFrame([(header,)], "value string")
@@ -67,7 +72,7 @@ def start_flight_ingest(spark: SparkSession, landing_dir: str, table_dir: str,
     lines = (spark.readStream.schema(LINE_SCHEMA)
              .option("maxFilesPerTrigger", files_per_batch)
              .parquet(f"{landing_dir}/*"))
-    writer = (lines.writeStream.foreachBatch(_write_batch(table_dir))
+    writer = (lines.writeStream.foreachBatch(_write_batch(landing_dir, table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="30 seconds")

@@ -75,3 +75,12 @@ def test_line_numbers_follow_file_order_across_many_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_empty_first_field_and_quotes_inside_unquoted_text(spark):
+    tail = ',"AAA","KAAA",1.5,2.5,10,-5,"A","Zone"'
+    lines = [(1, ',"Name","City","Country"' + tail), (2, '2,Foo "Bar" Baz,"City","Country"' + tail),
+             (3, '3,Foo "Bar,"City","Country"' + tail)]
+    rows = parse_airport_lines(spark.createDataFrame(lines, "line_no bigint, value string")).orderBy("line_no").collect()
+    assert [(r["airport_id"], r["name"], r["city"], r["iata"]) for r in rows] == [
+        (None, "Name", "City", "AAA"), (2, 'Foo "Bar" Baz', "City", "AAA")]

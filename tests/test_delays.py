@@ -25,7 +25,9 @@ def test_origin_stats(flights):
 
 def test_carrier_slots_pad_to_three():
     assert delays.carrier_slots(["AA"]) == ["AA", None, None]
-    assert delays.carrier_slots(["AA", "UA", "US", "DL"]) == ["AA", "UA", "US"]
+    assert delays.carrier_slots(["AA", "UA", "US"]) == ["AA", "UA", "US"]
+    with pytest.raises(ValueError):
+        delays.carrier_slots(["AA", "UA", "US", "DL"])
 
 
 def test_route_stats_and_distance(flights):

@@ -169,3 +169,17 @@ def test_kept_model_is_reused_not_replaced(spark, sf001, origin_fit):
     again, _, same = pm.fit_origin_model(spark, sf001, model_path=path)
     assert same == path
     assert list(again.stages[-1].coefficients) == list(model.stages[-1].coefficients)
+
+
+def test_empty_destination_and_origin_codes_have_their_own_slot(spark):
+    rows = [(o, d, float(y), *[float(k + i) for k in range(len(m.NUMERIC_FEATURES))])
+            for i, (o, d, y) in enumerate([("A", "", 1), ("A", "X", 0), ("", "X", 1), ("", "", 0), ("A", "", 0)])]
+    df = spark.createDataFrame(rows, ["origin", "dest", "label", *m.NUMERIC_FEATURES])
+    assert m.one_hot_destinations(df).where("dest = ''").first()["dest_index"] == 0
+    assert m.feature_names(m.train_delay_model(df, max_iter=2))[-3:] == ["dest=", "dest=X", m.UNSEEN_DEST]
+    joint = m.per_origin_coefficients(spark, m.per_origin_pipeline(max_iter=2).fit(df))
+    assert {r["origin"] for r in joint.collect()} == {"A", ""}
+
+
+def test_no_busy_origin_gives_no_rows(spark, sf001):
+    assert pm.delay_models_per_origin(spark, sf001, min_flights=1e12).count() == 0

@@ -74,3 +74,15 @@ def test_summary_streams_resume_and_count_late_rows(spark):
         got = stats.run_until_caught_up(start(spark, landing, df.schema, table, checkpoint),
                                         spark, table)
         assert_same_rows(got.collect(), summary(valid_flights(df)).collect())
+
+
+def test_header_comes_from_the_smallest_line_id_whatever_is_read_first(spark, tmp_path):
+    lines = [(i, "a.csv", v) for i, v in enumerate(FLIGHT_LINES)]
+    folder = str(tmp_path / "landing" / "delivery_0")
+    half = len(lines) // 2
+    schema = "line_id bigint, source_file string, value string"
+    for part in (lines[half:], lines[:half]):  # the later part has the older file
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(folder)
+    got = ingest.ingest_until_caught_up(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ck"))
+    want = ingest_flights(spark.createDataFrame(lines, schema)).select(*INGESTED_COLUMNS)
+    assert_same_rows(got.collect(), want.collect())

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tarmac.operators.versions import dedupe_records, latest_versions, merge_latest
+from tarmac.plans import records as pr
 
 SCHEMA = ("record_id bigint, year int, month int, day_of_month int, carrier string, "
           "flight_num int, origin string, dest string, crs_dep_time int, dep_delay int, "
@@ -71,7 +72,6 @@ def test_latest_versions_job_resumes_and_reruns_idempotently(spark):
 
     from pyspark.sql import functions as F
 
-    from tarmac.plans import records as pr
     folder = tempfile.mkdtemp(prefix="tarmac-records-")
     rows = [_row(i, i % 7, (i * 13) % 40, (i * 11) % 95) for i in range(120)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("month", F.lit(1) + F.col("flight_num") % 3)
@@ -86,3 +86,14 @@ def test_latest_versions_job_resumes_and_reruns_idempotently(spark):
     assert sorted(tuple(r) for r in resumed.select(*df.columns).collect()) == one_pass
     again = pr.latest_flight_versions(spark, folder, out_path=table)
     assert sorted(tuple(r) for r in again.select(*df.columns).collect()) == one_pass
+
+
+def test_period_that_grew_after_its_merge_is_merged_again(spark, tmp_path):
+    rows = [(*_row(i, i, 5, day)[:-1], dt.datetime(2007, month, day)) for i, (month, day) in
+            enumerate([(1, 5), (2, 3), (2, 20), (2, 25)])]
+    folder, table = str(tmp_path / "data"), str(tmp_path / "table")
+    landed = spark.createDataFrame(rows, SCHEMA)
+    landed.where("loaded_at < '2007-02-10'").write.parquet(f"{folder}/flight_records.parquet")
+    assert pr.latest_flight_versions(spark, folder, out_path=table).count() == 2
+    landed.where("loaded_at >= '2007-02-10'").write.mode("append").parquet(f"{folder}/flight_records.parquet")
+    assert pr.latest_flight_versions(spark, folder, out_path=table).count() == 4

@@ -17,6 +17,9 @@ ORIGIN_DELAY_SQL = ("SELECT origin, count(*) AS n_flights, avg(dep_delay) AS avg
 # Late departures of one airport by carrier and month, the origin bound as :origin.
 CARRIER_MONTH_SQL = ("SELECT carrier, month, avg(dep_delay) AS avg_delay FROM {view} "
                      "WHERE origin = :origin AND dep_delay > :threshold GROUP BY carrier, month")
+# Flights and mean delay per directed route and month.
+ROUTE_MONTH_SQL = ("SELECT origin, dest, month, count(*) AS traffic, avg(dep_delay) AS avg_delay "
+                   "FROM {view} GROUP BY origin, dest, month")
 
 
 def sql_view(df: DataFrame, name: str) -> DataFrame:

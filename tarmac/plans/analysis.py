@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_delayed, scheduled_hour
 from tarmac.operators import delays, geo
+from tarmac.operators.sql import ROUTE_MONTH_SQL, run_sql, sql_view
 from tarmac.plans.common import airports, record_flights, records, resolve_origin
 
 _FLIGHT_FIELDS = ["record_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
@@ -31,6 +32,15 @@ def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.route_delay_stats(record_flights(spark, data_dir))
 
 
+def route_delay_by_month(spark: SparkSession, data_dir: str, view: str = "valid_flights") -> DataFrame:
+    """Flights and mean departure delay per directed route and month.
+
+    The valid flights stay available to ad hoc SQL as the view ``view``.
+    """
+    sql_view(record_flights(spark, data_dir), view)
+    return run_sql(spark, ROUTE_MONTH_SQL, view)
+
+
 def route_distance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-mile typical distance of every route, for what-if requests."""
     return delays.route_distance(delays.route_delay_stats(record_flights(spark, data_dir)))

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duck
 CASES = [
     ("origin_delay_stats", analysis.origin_delay_stats),
     ("route_delay_stats", analysis.route_delay_stats),
+    ("route_delay_by_month", analysis.route_delay_by_month),
     ("flight_row_counts", analysis.flight_row_counts),
     ("carrier_month_delay", analysis.carrier_month_delay),
     ("weekday_hour_delay", analysis.weekday_hour_delay),

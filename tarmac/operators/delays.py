@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -98,18 +98,26 @@ def route_distance_between(routes: DataFrame, origin: str, dest: str) -> DataFra
                                        & (F.col("dest") == F.lit(dest))))
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
-    """The origin with the most flights, ties broken by the smaller code."""
-    row = (flights.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.desc("n"), F.asc("origin")).first())
-    return None if row is None else row["origin"]
+def _most_flights(flights: DataFrame, column: str, k: int, counted: str | None) -> list[str]:
+    n = F.count(F.lit(1)) if counted is None else F.sum(counted)
+    rows = flights.groupBy(column).agg(n.alias("n")).orderBy(F.desc("n"), F.asc(column)).limit(k)
+    return [r[column] for r in rows.collect()]
 
 
-def top_carriers(flights: DataFrame, k: int = 3) -> list[str]:
-    """The ``k`` carriers with the most flights, most first, ties by code."""
-    rows = (flights.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.desc("n"), F.asc("carrier")).limit(k).collect())
-    return [r["carrier"] for r in rows]
+def busiest_origin(flights: DataFrame, counted: str | None = None) -> str | None:
+    """The origin with the most flights, ties broken by the smaller code.
+
+    For a summary of flights, ``counted`` names its column of flight counts.
+    """
+    return next(iter(_most_flights(flights, "origin", 1, counted)), None)
+
+
+def top_carriers(flights: DataFrame, k: int = 3, counted: str | None = None) -> list[str]:
+    """The ``k`` carriers with the most flights, most first, ties by code.
+
+    For a summary of flights, ``counted`` names its column of flight counts.
+    """
+    return _most_flights(flights, "carrier", k, counted)
 
 
 def carrier_month_delay(flights: DataFrame, origin: str) -> DataFrame:
@@ -143,6 +151,49 @@ def weekday_hour_delay_all_origins(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_delayed"), F.avg("dep_delay").alias("avg_delay")))
 
 
+def hourly_carryover(flights: DataFrame) -> DataFrame:
+    """How far one hour's mean departure delay carries over into the next, per origin.
+
+    Each pair of consecutive scheduled hours with flights, within one day, weighs
+    the same. ``avg_change`` is the mean rise from the earlier hour to the later,
+    ``correlation`` that of the two means (null when either never varies). Origins
+    without a pair have no row. A day's window holds at most one row per hour.
+    """
+    day = ["origin", "year", "month", "day_of_month"]
+    hours = (with_hour(flights).where(F.col("hour").isNotNull())
+             .groupBy(*day, "hour").agg(F.avg("dep_delay").alias("later")))
+    before = F.lag(F.struct("hour", "later")).over(Window.partitionBy(*day).orderBy("hour"))
+    pairs = (hours.withColumn("_before", before).where(F.col("_before.hour") == F.col("hour") - 1)
+             .select("origin", F.col("_before.later").alias("earlier"), "later"))
+    varies = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
+    return pairs.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(F.col("later") - F.col("earlier")).alias("avg_change"),
+        F.when(varies, F.corr("earlier", "later")).alias("correlation"))
+
+
+def punctuality_report(flights: DataFrame) -> DataFrame:
+    """Cancelled, diverted and late flights and delay minutes by cause, per origin and month.
+
+    Takes landed records with one row per flight. Shares and means cover the
+    flights with a departure delay and are null when there are none.
+    """
+    minutes = [F.coalesce(F.sum(f"{cause}_delay"), F.lit(0)).alias(f"{cause}_minutes")
+               for cause in ("carrier", "weather", "nas", "security", "late_aircraft")]
+    counts = flights.groupBy("origin", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
+        F.count_if(F.col("diverted") == 1).alias("n_diverted"),
+        F.count("dep_delay").alias("n_departed"),
+        F.count_if(is_delayed("dep_delay")).alias("n_delayed"),
+        F.avg("dep_delay").alias("avg_delay"), *minutes)
+    punctual = F.when(F.col("n_departed") > 0,
+                      100 * (F.col("n_departed") - F.col("n_delayed")) / F.col("n_departed"))
+    return counts.select("origin", "year", "month", "n_flights", "n_cancelled", "n_diverted", "n_departed",
+                         "n_delayed", punctual.alias("punctual_pct"), "avg_delay", "carrier_minutes",
+                         "weather_minutes", "nas_minutes", "security_minutes", "late_aircraft_minutes")
+
+
 def destinations(flights: DataFrame, origin: str) -> DataFrame:
     """Distinct destinations served from ``origin``, codes compared exactly."""
     return flights_from(flights, origin).select("dest").distinct()
@@ -159,18 +210,36 @@ def carrier_slots(carriers: Sequence[str | None], k: int = 3) -> list[str | None
     return listed + [None] * (k - len(listed))
 
 
-def carrier_month_pivot(flights: DataFrame, origin: str,
+def carrier_month_summary(flights: DataFrame) -> DataFrame:
+    """``n_flights``, ``n_delayed`` and ``late_minutes`` per origin, carrier and month.
+
+    ``late_minutes`` sums the delays of late departures, null when there are none.
+    """
+    late = is_delayed("dep_delay")
+    return flights.groupBy("origin", "carrier", "month").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(late).alias("n_delayed"),
+        F.sum(F.when(late, F.col("dep_delay"))).alias("late_minutes"))
+
+
+def carrier_month_pivot(summary: DataFrame, origin: str,
                         carriers: Sequence[str]) -> DataFrame:
     """A row per month of ``origin``'s late departures, a column per listed carrier.
 
+    Takes the rows of ``carrier_month_summary``.
+
     ``carrier_i`` is the mean delay of the i-th listed carrier in that month,
     null when it had no late departure then. Months with only unlisted
     carriers still get a row. The cross-tab is one aggregation with a
     conditional mean per column, so its columns are fixed in advance.
     """
-    late = delayed_only(flights_from(flights, origin))
-    cells = [F.avg(F.when(F.col("carrier") == F.lit(c), F.col("dep_delay")))
-             .alias(f"carrier_{i + 1}") for i, c in enumerate(carriers)]
+    late = flights_from(summary, origin).where("n_delayed > 0")
+
+    def total(carrier: str | None, column: str) -> Column:
+        return F.sum(F.when(F.col("carrier") == F.lit(carrier), F.col(column)))
+
+    cells = [(total(c, "late_minutes") / total(c, "n_delayed")).alias(f"carrier_{i + 1}")
+             for i, c in enumerate(carriers)]
     return late.groupBy("month").agg(*cells)
 
 

@@ -6,7 +6,7 @@ k directory lines yields k rows. The directory is never de-duplicated.
 
 Summaries are joined to the directory *after* aggregation, so both join
 sides are bounded by the number of airports or routes, never by the number
-of flights. The directory side is broadcast only after its size is checked.
+of flights. The optimizer picks the join from the sizes it finds.
 
 Scores compare each row with a statistic of its whole table (mean, population
 deviation, minimum and maximum). The statistic is a one-row aggregate used as
@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import mercator_x, mercator_y, score_bucket, sigmoid
-from tarmac.operators.joins import broadcast_if_small
 
 # Colour bands of the airport map and of the route map.
 AIRPORT_BANDS = 20
@@ -38,7 +37,7 @@ _DIRECTORY_ATTRS = ["line_no", "airport_id", "name", "city", "country", "lat", "
 
 
 def _directory(airports: DataFrame) -> DataFrame:
-    return broadcast_if_small(airports.where(F.col("iata").isNotNull()))
+    return airports.where(F.col("iata").isNotNull())
 
 
 def airport_geo(origin_stats: DataFrame, airports: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def directory_lines_per_code(airports: DataFrame) -> DataFrame:
     """
     counts = (airports.where(F.col("iata").isNotNull()).groupBy("iata")
               .agg(F.count(F.lit(1)).alias("n_lines")))
-    return broadcast_if_small(counts)
+    return counts
 
 
 def airport_join_drops(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -232,6 +232,20 @@ def score_what_if(model: PipelineModel, requests: DataFrame, route_distances: Da
     return scored.withColumn("prediction", F.col("prediction").cast("int"))
 
 
+def what_if_pairs(requests: DataFrame, routes: DataFrame, year: int = WHAT_IF_YEAR,
+                  day_of_month: int = WHAT_IF_DAY_OF_MONTH) -> DataFrame:
+    """Model inputs for each request and each origin that it may leave from.
+
+    ``routes`` holds ``origin, dest, distance``. A request with an origin pairs
+    with that route alone, one without with every route to its destination.
+    """
+    r, d = requests.alias("r"), routes.alias("d")
+    anywhere = F.col("r.origin").isNull() | (F.col("r.origin") == F.col("d.origin"))
+    return (r.join(d, (F.col("r.dest") == F.col("d.dest")) & anywhere)
+            .select("request_id", "d.origin", "d.dest", "month", "day_of_week", "hour", "distance",
+                    F.lit(year).alias("year"), F.lit(day_of_month).alias("day_of_month")))
+
+
 def unscorable(requests: DataFrame, route_distances: DataFrame) -> DataFrame:
     """Requests whose destination the origin does not serve, compared exactly."""
     return requests.join(route_distances.select("dest"), "dest", "left_anti")
@@ -265,6 +279,38 @@ def per_origin_pipeline(reg_param: float = 0.0, max_iter: int = 100,
     ])
 
 
+def network_pipeline(max_iter: int = 1000, tol: float = 1e-9) -> Pipeline:
+    """One logistic regression for all origins: six numbers, a slot per origin and per destination.
+
+    A code that training never saw sets no slot: it is indexed last, and the
+    encoder drops the last slot.
+    """
+    codes = SQLTransformer(statement=(
+        "SELECT *, concat('origin=', origin) AS origin_code, concat('dest=', dest) AS dest_code FROM __THIS__"))
+    return Pipeline(stages=[
+        codes,
+        StringIndexer(inputCols=["origin_code", "dest_code"], outputCols=["origin_index", "dest_index"],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=["origin_index", "dest_index"], outputCols=["origin_vec", "dest_vec"]),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "origin_vec", "dest_vec"], outputCol="features"),
+        delay_classifier(0.0, max_iter, tol),
+    ])
+
+
+def fit_per_origin(scored: DataFrame) -> DataFrame:
+    """Late departures counted and expected per origin, in training and test rows."""
+    aggs = []
+    for split in ("train", "test"):
+        own = F.col("split") == split
+        aggs += [F.count_if(own).alias(f"n_{split}"),
+                 F.count_if(own & (F.col("label") == 1)).alias(f"n_{split}_delayed"),
+                 F.coalesce(F.sum(F.when(own, F.col("probability"))), F.lit(0.0)).alias(f"expected_{split}")]
+    right = F.count_if((F.col("split") == "test") & (F.col("label") == F.col("prediction")))
+    return (scored.groupBy("origin").agg(*aggs, right.alias("_right"))
+            .withColumn("accuracy", F.when(F.col("n_test") > 0, 100 * F.col("_right") / F.col("n_test")))
+            .drop("_right"))
+
+
 def per_origin_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """``origin, feature, coefficient`` of every origin's block in a joint model."""
     origins = [code.removeprefix("origin=") for code in model.stages[1].labelsArray[0]]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import is_delayed, scheduled_hour
 from tarmac.operators import delays, geo
 from tarmac.operators.sql import ROUTE_MONTH_SQL, run_sql, sql_view
-from tarmac.plans.common import airports, record_flights, records, resolve_origin
+from tarmac.operators.versions import latest_versions
+from tarmac.plans.common import airports, carrier_chart, record_flights, records, resolve_origin
 
 _FLIGHT_FIELDS = ["record_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
                   "crs_dep_time", "arr_time", "crs_arr_time", "carrier", "dep_delay",
@@ -122,11 +123,7 @@ def carrier_month_pivot(spark: SparkSession, data_dir: str, origin: str | None =
 
     ``carriers`` defaults to the origin's three busiest carriers.
     """
-    flights = record_flights(spark, data_dir)
-    origin = resolve_origin(flights, origin)
-    if carriers is None:
-        carriers = delays.top_carriers(delays.flights_from(flights, origin), 3)
-    return delays.carrier_month_pivot(flights, origin, delays.carrier_slots(carriers))
+    return carrier_chart(record_flights(spark, data_dir), origin, carriers)
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
@@ -145,6 +142,16 @@ def weekday_hour_delay_all_origins(spark: SparkSession, data_dir: str) -> DataFr
     return delays.weekday_hour_delay_all_origins(record_flights(spark, data_dir))
 
 
+def hourly_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether delays pile up through the day: how far an hour's delay carries into the next."""
+    return delays.hourly_carryover(record_flights(spark, data_dir))
+
+
+def airport_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly punctuality of every origin, each flight counted once in its latest version."""
+    return delays.punctuality_report(latest_versions(records(spark, data_dir)))
+
+
 def record_exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows per origin, split into valid, cancelled, diverted and incomplete."""
     return delays.exclusion_summary(records(spark, data_dir))

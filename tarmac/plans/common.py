@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.delays import busiest_origin
+from tarmac.operators import delays
+from tarmac.session import materialize
 from tarmac.sources.airports import parse_airport_lines
 from tarmac.sources.flight_text import ingest_flights
 from tarmac.sources.records import valid_flights
@@ -13,6 +16,7 @@ from tarmac.sources.tables import (
     DELAY_REQUESTS,
     FLIGHT_LINES,
     FLIGHT_RECORDS,
+    TRIP_REQUESTS,
     read_table,
     spread_over_cores,
 )
@@ -46,9 +50,31 @@ def delay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DELAY_REQUESTS)
 
 
-def resolve_origin(flights: DataFrame, origin: str | None) -> str:
-    """``origin`` itself, or the busiest origin of ``flights`` when it is None."""
+def trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TRIP_REQUESTS)
+
+
+def resolve_origin(flights: DataFrame, origin: str | None, counted: str | None = None) -> str:
+    """``origin`` itself, or the busiest origin of ``flights`` when it is None.
+
+    For a summary of flights, ``counted`` names its column of flight counts.
+    """
     if origin is not None:
         return origin
-    found = busiest_origin(flights)
+    found = delays.busiest_origin(flights, counted)
     return "" if found is None else found
+
+
+def carrier_chart(flights: DataFrame, origin: str | None, carriers: Sequence[str] | None) -> DataFrame:
+    """Month-by-carrier cross-tab of one origin, by default of its three busiest carriers.
+
+    The flights are read once: their summary tells the busiest origin, its
+    carriers and the delays.
+    """
+    if origin is not None:
+        flights = delays.flights_from(flights, origin)
+    summary = materialize(delays.carrier_month_summary(flights))
+    origin = resolve_origin(summary, origin, "n_flights")
+    if carriers is None:
+        carriers = delays.top_carriers(delays.flights_from(summary, origin), 3, "n_flights")
+    return delays.carrier_month_pivot(summary, origin, delays.carrier_slots(carriers))

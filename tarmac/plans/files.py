@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import delays, geo
 from tarmac.operators import model as m
-from tarmac.plans.common import resolve_origin
+from tarmac.plans.common import carrier_chart, resolve_origin
 from tarmac.plans.model import training_copy
 from tarmac.session import materialize
 from tarmac.sources.airports import read_airport_file
@@ -46,11 +46,7 @@ def route_map_from_files(spark: SparkSession, flight_files: str, airport_file: s
 def carrier_chart_from_files(spark: SparkSession, flight_files: str, origin: str | None = None,
                              carriers: Sequence[str] | None = None) -> DataFrame:
     """One airport's late-departure delay per month for three carriers, from raw files."""
-    flights = flights_from_files(spark, flight_files)
-    origin = resolve_origin(flights, origin)
-    if carriers is None:
-        carriers = delays.top_carriers(delays.flights_from(flights, origin), 3)
-    return delays.carrier_month_pivot(flights, origin, delays.carrier_slots(carriers))
+    return carrier_chart(flights_from_files(spark, flight_files), origin, carriers)
 
 
 def heatmap_from_files(spark: SparkSession, flight_files: str,

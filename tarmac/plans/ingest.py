@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import delays
-from tarmac.plans.common import airports, flight_lines, line_flights, resolve_origin
+from tarmac.plans.common import airports, carrier_chart, flight_lines, line_flights, resolve_origin
 from tarmac.session import fresh_path
 from tarmac.sources import flight_text
 from tarmac.sources.tables import write_table
@@ -69,11 +69,7 @@ def read_airport_file(spark: SparkSession, data_dir: str, header: bool = False)
 def carrier_month_chart(spark: SparkSession, data_dir: str, origin: str | None = None,
                         carriers: Sequence[str] | None = None) -> DataFrame:
     """Mean late-departure delay per month for three carriers, from the raw lines."""
-    flights = line_flights(spark, data_dir)
-    origin = resolve_origin(flights, origin)
-    if carriers is None:
-        carriers = delays.top_carriers(delays.flights_from(flights, origin), 3)
-    return delays.carrier_month_pivot(flights, origin, delays.carrier_slots(carriers))
+    return carrier_chart(line_flights(spark, data_dir), origin, carriers)
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:

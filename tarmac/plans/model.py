@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import delays
 from tarmac.operators import model as m
-from tarmac.plans.common import delay_requests, line_flights, record_flights, resolve_origin
+from tarmac.plans.common import delay_requests, line_flights, record_flights, resolve_origin, trip_requests
 from tarmac.session import fresh_path, materialize
+from tarmac.sources.tables import write_table
 
 # A stored rule-of-thumb model: late evening departures leave late. With
 # years around 2007 the margin 0.1 * hour - 0.001 * year turns positive from
@@ -106,14 +108,12 @@ def destination_delay_rate(spark: SparkSession, data_dir: str,
     return m.destination_delay_rate(_origin_records(spark, data_dir, origin))
 
 
-def origin_model_rows(spark: SparkSession, data_dir: str,
-                      origin: str | None = None) -> tuple[str, DataFrame]:
+def origin_model_rows(flights: DataFrame, origin: str | None = None) -> tuple[str, DataFrame]:
     """The chosen origin and its ingested flights with label, hour and split.
 
     The rows are checkpointed: the encoders and every L-BFGS iteration scan
     them, and the copy spares re-parsing the raw lines each time.
     """
-    flights = line_flights(spark, data_dir)
     origin = resolve_origin(flights, origin)
     rows = m.with_label(_with_known_hour(delays.flights_from(flights, origin)))
     rows = rows.select("line_id", *m.NUMERIC_FEATURES, "dest", "dep_delay", "label")
@@ -133,15 +133,16 @@ def saved_model(spark: SparkSession, model_path: str | None) -> PipelineModel |
 
 def fit_origin_model(spark: SparkSession, data_dir: str, origin: str | None = None,
                      model_path: str | None = None, reg_param: float = 0.0,
-                     ) -> tuple[PipelineModel, DataFrame, str]:
+                     flights: DataFrame | None = None) -> tuple[PipelineModel, DataFrame, str]:
     """The origin's model, trained on its training rows and kept at ``model_path``.
 
     A model already kept at ``model_path`` is loaded and reused; otherwise the
     model is trained and saved there (a new folder under the shared
-    checkpoint folder by default). Returns the model, the origin's split rows
-    and the model's folder.
+    checkpoint folder by default). A caller that has ingested the flights already
+    passes them as ``flights``. Returns the model, the origin's split rows and the
+    model's folder.
     """
-    _, rows = origin_model_rows(spark, data_dir, origin)
+    _, rows = origin_model_rows(line_flights(spark, data_dir) if flights is None else flights, origin)
     model = saved_model(spark, model_path)
     if model is None:
         model = m.train_delay_model(rows.where(F.col("split") == "train"), reg_param)
@@ -181,9 +182,13 @@ def delay_predictions(spark: SparkSession, data_dir: str, origin: str | None = N
     return _held_out(model, rows).select("line_id", "label", "probability", "prediction")
 
 
-def _route_distances(flights: DataFrame, origin: str) -> DataFrame:
-    routes = delays.route_delay_stats(delays.flights_from(flights, origin))
-    return delays.route_distance(routes).select("dest", "distance")
+def _route_distances(flights: DataFrame, origin: str | None) -> tuple[str, DataFrame]:
+    """The chosen origin, and ``dest, distance`` of its routes, in one pass over the flights."""
+    if origin is not None:
+        flights = delays.flights_from(flights, origin)
+    routes = materialize(delays.route_delay_stats(flights))
+    origin = resolve_origin(routes, origin, "traffic")
+    return origin, delays.route_distance(delays.flights_from(routes, origin)).select("dest", "distance")
 
 
 def what_if_delay_scoring(spark: SparkSession, data_dir: str, origin: str | None = None,
@@ -195,78 +200,140 @@ def what_if_delay_scoring(spark: SparkSession, data_dir: str, origin: str | None
     route's whole-mile mean distance form the features.
     """
     flights = line_flights(spark, data_dir)
-    origin = resolve_origin(flights, origin)
-    model, rows, _ = fit_origin_model(spark, data_dir, origin, model_path)
+    origin, distances = _route_distances(flights, origin)
+    model, rows, _ = fit_origin_model(spark, data_dir, origin, model_path, flights=flights)
     accuracy = _evaluation(model, rows).select("accuracy").scalar()
-    scored = m.score_what_if(model, delay_requests(spark, data_dir),
-                             _route_distances(flights, origin))
+    scored = m.score_what_if(model, delay_requests(spark, data_dir), distances)
     return scored.select("request_id", "dest", "month", "day_of_week", "hour", "distance",
                          "probability", "prediction", accuracy.alias("accuracy"))
 
 
 def unscorable_requests(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
     """What-if requests for destinations the origin has no flights to."""
-    flights = line_flights(spark, data_dir)
-    origin = resolve_origin(flights, origin)
-    left = m.unscorable(delay_requests(spark, data_dir), _route_distances(flights, origin))
+    _, distances = _route_distances(line_flights(spark, data_dir), origin)
+    left = m.unscorable(delay_requests(spark, data_dir), distances)
     return left.select("request_id", "dest", "submitted_at")
 
 
+class OriginModels(NamedTuple):
+    """Models of all busy origins, fitted as one, with what they were fitted to."""
+
+    model: PipelineModel | None
+    rows: DataFrame
+    routes: DataFrame
+
+
 def fit_per_origin_models(spark: SparkSession, data_dir: str, min_flights: float | None = None,
-                          min_share: float = 0.02, model_path: str | None = None,
-                          ) -> tuple[PipelineModel | None, DataFrame]:
-    """Fit one model per busy origin in one distributed fit; return it and the split rows.
+                          min_share: float = 0.02, models_path: str | None = None) -> OriginModels:
+    """Fit one model per busy origin in one distributed fit.
 
     Busy origins have at least ``min_flights`` valid flights (by default
     ``min_share`` of all valid flights). Each origin's rows with a known hour
-    are split by a hash of ``record_id``; the joint model is kept at
-    ``model_path`` (or under the shared checkpoint folder), and a model
-    already kept there is reused. Without a busy origin there is no model.
+    are split by a hash of ``record_id``. ``models_path`` (a new folder under the
+    shared checkpoint folder by default) keeps the joint model and a table of
+    every origin's own weights, from which ``origin_weights`` loads one model;
+    models already kept there are reused. Without a busy origin there is no model.
+
+    Returns the joint model, the split rows and the busy origins' route summary.
     """
     flights = record_flights(spark, data_dir)
-    per_origin = materialize(delays.origin_delay_stats(flights))
+    routes = materialize(delays.route_delay_stats(flights))
+    per_origin = routes.groupBy("origin").agg(F.sum("traffic").alias("n_flights"))
     if min_flights is None:
-        min_flights = (per_origin.agg(F.sum("n_flights")).first()[0] or 0) * min_share
+        min_flights = (routes.agg(F.sum("traffic")).first()[0] or 0) * min_share
     busy = [r["origin"] for r in per_origin.where(F.col("n_flights") >= F.lit(min_flights))
             .select("origin").collect()]
+    served = routes.where(F.col("origin").isin(*busy))
     rows = m.with_label(_with_known_hour(flights.where(F.col("origin").isin(*busy))))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))
     if not busy:
-        return None, rows
-    model = saved_model(spark, model_path)
+        return OriginModels(None, rows, served)
+    models_path = models_path or fresh_path(spark, "per_origin_models")
+    model = saved_model(spark, f"{models_path}/joint")
     if model is None:
         model = m.per_origin_pipeline().fit(rows.where(F.col("split") == "train"))
-        model.write().save(model_path or fresh_path(spark, "per_origin_models"))
-    return model, rows
+        write_table(m.per_origin_coefficients(spark, model), f"{models_path}/weights")
+        model.write().save(f"{models_path}/joint")
+    return OriginModels(model, rows, served)
+
+
+def origin_weights(spark: SparkSession, models_path: str, origin: str) -> dict[str, float]:
+    """One origin's own model: a weight per feature, for ``stored_model_margin``."""
+    weights = spark.read.parquet(f"{models_path}/weights").where(F.col("origin") == F.lit(origin))
+    return {r["feature"]: r["coefficient"] for r in weights.collect()}
 
 
 def per_origin_model_coefficients(spark: SparkSession, data_dir: str,
                                   min_flights: float | None = None) -> DataFrame:
     """Every busy origin's own coefficients: six numbers and one per destination."""
-    model, _ = fit_per_origin_models(spark, data_dir, min_flights)
+    model = fit_per_origin_models(spark, data_dir, min_flights).model
     if model is None:
         return spark.createDataFrame([], "origin string, feature string, coefficient double")
     return m.per_origin_coefficients(spark, model)
 
 
+def _per_origin_evaluation(models: OriginModels) -> DataFrame:
+    train = models.rows.where(F.col("split") == "train")
+    scored = m.predict_delay(models.model, models.rows.where(F.col("split") == "test"))
+    tested = m.with_accuracy(m.confusion_counts(scored, by=["origin"]))
+    trained = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n_train"))
+    return trained.join(tested, "origin", "left").select(
+        "origin", "n_train", F.coalesce("n", F.lit(0)).alias("n_test"),
+        F.coalesce("n_delayed", F.lit(0)).alias("n_test_delayed"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tp", "tn", "fp", "fn")],
+        F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"))
+
+
 def delay_models_per_origin(spark: SparkSession, data_dir: str, min_flights: float | None = None,
-                            min_share: float = 0.02, model_path: str | None = None) -> DataFrame:
+                            min_share: float = 0.02, models_path: str | None = None) -> DataFrame:
     """Train and evaluate one model per busy origin in one distributed fit.
 
     See ``fit_per_origin_models``; the result has each origin's training and
     test sizes, held-out confusion counts and accuracy.
     """
-    model, rows = fit_per_origin_models(spark, data_dir, min_flights, min_share, model_path)
-    if model is None:
+    models = fit_per_origin_models(spark, data_dir, min_flights, min_share, models_path)
+    if models.model is None:
         return spark.createDataFrame([], "origin string, n_train bigint, n_test bigint, n_test_delayed bigint, "
                                          "tp bigint, tn bigint, fp bigint, fn bigint, accuracy double")
+    return _per_origin_evaluation(models)
+
+
+def what_if_all_busy_origins(spark: SparkSession, data_dir: str, min_flights: float | None = None,
+                             min_share: float = 0.02, models_path: str | None = None) -> DataFrame:
+    """Score what-if requests with the busy origins' own models.
+
+    A request that names a busy origin is scored for it, one that names none for
+    every busy origin that serves its destination. Other requests drop out.
+    """
+    models = fit_per_origin_models(spark, data_dir, min_flights, min_share, models_path)
+    if models.model is None:
+        return spark.createDataFrame([], "request_id bigint, origin string, dest string, month int, day_of_week int, "
+                                         "hour int, distance int, probability double, prediction int, accuracy double")
+    pairs = m.what_if_pairs(trip_requests(spark, data_dir), delays.route_distance(models.routes))
+    scored = m.predict_delay(models.model, pairs)
+    accuracy = _per_origin_evaluation(models).select("origin", "accuracy")
+    return scored.join(accuracy, "origin").select(
+        "request_id", "origin", "dest", "month", "day_of_week", "hour", "distance", "probability",
+        F.col("prediction").cast("int").alias("prediction"), "accuracy")
+
+
+def network_delay_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train one model on the flights of all origins and report its fit per origin.
+
+    It scores flights from airports too small for a model of their own. The model
+    is kept at ``model_path`` (a new folder under the shared checkpoint folder by
+    default), and one already kept there is reused. ``expected_*`` are sums of
+    predicted probabilities, to compare with the late departures counted.
+    """
+    rows = m.with_label(_with_known_hour(record_flights(spark, data_dir)))
+    rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
+    rows = training_copy(m.train_test_split(rows, "record_id"))
     train = rows.where(F.col("split") == "train")
-    scored = m.predict_delay(model, rows.where(F.col("split") == "test"))
-    tested = m.with_accuracy(m.confusion_counts(scored, by=["origin"]))
-    trained = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n_train"))
-    return trained.join(tested, "origin", "left").select(
-        "origin", "n_train", F.coalesce("n", F.lit(0)).alias("n_test"),
-        F.coalesce("n_delayed", F.lit(0)).alias("n_test_delayed"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("tp", "tn", "fp", "fn")],
-        F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"))
+    if train.isEmpty():
+        return m.fit_per_origin(rows.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0.0)}))
+    model = saved_model(spark, model_path)
+    if model is None:
+        model = m.network_pipeline().fit(train)
+        model.write().save(model_path or fresh_path(spark, "network_delay_model"))
+    return m.fit_per_origin(m.predict_delay(model, rows))

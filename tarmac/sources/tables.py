@@ -15,6 +15,7 @@ FLIGHT_LINES = "flight_lines"
 FLIGHT_RECORDS = "flight_records"
 AIRPORT_LINES = "airport_lines"
 DELAY_REQUESTS = "delay_requests"
+TRIP_REQUESTS = "trip_requests"
 
 
 def table_path(root: str, name: str) -> str:

@@ -53,13 +53,13 @@ def test_carrier_month_delay(flights):
 
 def test_carrier_month_pivot_keeps_nulls(flights):
     got = {r["month"]: (r["carrier_1"], r["carrier_2"], r["carrier_3"]) for r in
-           delays.carrier_month_pivot(flights, "JFK", ["AA", "UA", "US"]).collect()}
+           delays.carrier_month_pivot(delays.carrier_month_summary(flights), "JFK", ["AA", "UA", "US"]).collect()}
     assert got == {1: (28.0, None, None), 2: (None, None, 30.0)}
 
 
 def test_pivot_month_with_only_unlisted_carriers_still_appears(flights):
     got = {r["month"]: r["carrier_1"] for r in
-           delays.carrier_month_pivot(flights, "JFK", ["UA", None, None]).collect()}
+           delays.carrier_month_pivot(delays.carrier_month_summary(flights), "JFK", ["UA", None, None]).collect()}
     assert got == {1: None, 2: None}
 
 

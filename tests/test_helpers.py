@@ -1,10 +1,9 @@
-"""Join, partitioning and shared-folder helpers."""
+"""Partitioning and shared-folder helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import broadcast_if_small
 from tarmac.session import fresh_path, materialize, shared_dir
 from tarmac.sources.tables import spread_over_cores
 
@@ -13,21 +12,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_small_side_is_broadcast_and_large_side_is_not(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        facts = spark.range(0, 5000).withColumn("k", F.col("id") % 10)
-        small = spark.range(0, 10).withColumnRenamed("id", "k")
-        joined = facts.join(broadcast_if_small(small, max_rows=100), "k")
-        assert "BroadcastHashJoin" in _plan(joined)
-        big = spark.range(0, 1000).withColumnRenamed("id", "k")
-        joined = facts.join(broadcast_if_small(big, max_rows=100), "k")
-        assert "BroadcastHashJoin" not in _plan(joined)
-        assert joined.count() == 5000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_spread_only_when_under_partitioned(spark):
     cores = spark.sparkContext.defaultParallelism
     one = spark.range(0, 100, numPartitions=1)

@@ -183,3 +183,47 @@ def test_empty_destination_and_origin_codes_have_their_own_slot(spark):
 
 def test_no_busy_origin_gives_no_rows(spark, sf001):
     assert pm.delay_models_per_origin(spark, sf001, min_flights=1e12).count() == 0
+
+
+def test_each_origins_kept_model_gives_the_reported_counts(spark, sf001, tmp_path):
+    path = str(tmp_path / "models")
+    report = pm.delay_models_per_origin(spark, sf001, models_path=path).collect()
+    rows = pm._with_known_hour(record_flights(spark, sf001))
+    test = m.train_test_split(rows, "record_id").where("split = 'test'")
+    assert report
+    for r in report:
+        alone = m.stored_model_confusion(test.where(F.col("origin") == r["origin"]),
+                                         pm.origin_weights(spark, path, r["origin"])).first()
+        assert [alone[c] for c in ("n", "tp", "tn", "fp", "fn")] == [r[c] for c in ("n_test", "tp", "tn", "fp", "fn")]
+
+
+def test_what_if_inputs_by_hand(spark):
+    requests = spark.createDataFrame(
+        [(1, "JFK", "LAX", 5, 0, 9), (2, None, "LAX", 6, 3, 22), (3, "CLE", "LAX", 7, 1, 8), (4, None, "lax", 7, 1, 8)],
+        "request_id long, origin string, dest string, month int, day_of_week int, hour int")
+    routes = spark.createDataFrame([("JFK", "LAX", 2475), ("ORD", "LAX", 1744), ("JFK", "ORD", 740)],
+                                   "origin string, dest string, distance int")
+    got = sorted(tuple(r) for r in m.what_if_pairs(requests, routes).collect())
+    assert got == [(1, "JFK", "LAX", 5, 0, 9, 2475, 2007, 2), (2, "JFK", "LAX", 6, 3, 22, 2475, 2007, 2),
+                   (2, "ORD", "LAX", 6, 3, 22, 1744, 2007, 2)]
+    one = m.what_if_rows(requests, routes.where("origin = 'ORD'")).where("request_id = 1").first()
+    assert tuple(one) == (1, "LAX", 5, 0, 9, 1744, 2007, 2)
+
+
+def test_what_if_for_busy_origins_pairs_every_request_it_can(spark, sf001):
+    got = pm.what_if_all_busy_origins(spark, sf001).collect()
+    busy = {r["origin"]: r["accuracy"] for r in pm.delay_models_per_origin(spark, sf001).collect()}
+    served = {(r["origin"], r["dest"]) for r in record_flights(spark, sf001).select("origin", "dest").distinct().collect()}
+    want = {(r["request_id"], o) for r in spark.read.parquet(f"{sf001}/trip_requests.parquet").collect()
+            for o in busy if r["origin"] in (None, o) and (o, r["dest"]) in served}
+    assert len(got) == len(want) and {(r["request_id"], r["origin"]) for r in got} == want
+    assert all(r["accuracy"] == busy[r["origin"]] for r in got)
+
+
+def test_network_model_expects_as_many_late_departures_as_it_saw(spark, sf001):
+    report = pm.network_delay_model(spark, sf001).collect()
+    rows = pm._with_known_hour(record_flights(spark, sf001))
+    assert sum(r["n_train"] + r["n_test"] for r in report) == rows.count()
+    for r in report:
+        assert abs(r["expected_train"] - r["n_train_delayed"]) <= 1 + r["n_train"] / 50
+        assert (r["accuracy"] is None) == (r["n_test"] == 0)

@@ -64,6 +64,8 @@ CASES = [
     ("dedupe_flight_records", records.dedupe_flight_records),
     ("latest_flight_versions", records.latest_flight_versions),
     ("record_exclusion_summary", analysis.record_exclusion_summary),
+    ("hourly_delay_carryover", analysis.hourly_delay_carryover),
+    ("airport_punctuality_report", analysis.airport_punctuality_report),
 ]
 
 

@@ -85,8 +85,8 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest_until_caught_up(spark: SparkSession, landing_dir: str, table_dir: str,
-                           checkpoint_dir: str) -> DataFrame:
+                           checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process every delivery present, resuming from the checkpoint, and read the table."""
-    query = start_flight_ingest(spark, landing_dir, table_dir, checkpoint_dir)
+    query = start_flight_ingest(spark, landing_dir, table_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()
     return read_ingested(spark, table_dir)

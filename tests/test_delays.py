@@ -104,3 +104,15 @@ def test_quantiles_and_distinct_estimate(spark):
     est = {r["origin"]: r["n_dest_approx"] for r in
            delays.destination_count_estimate(df).collect()}
     assert abs(est["H"] - 40) <= 2 and est["S"] == 1
+
+
+def test_exclusion_summary_counts_each_row_once(spark):
+    fields = ["year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time", "arr_time",
+              "crs_arr_time", "dep_delay", "distance", "cancelled", "diverted"]
+    full = [2007, 1, 2, 3, 900, 900, 1000, 1000, 0, 425]
+    no_arrival = [*full[:6], None, *full[7:]]
+    rows = [("A", "AA", "B", *values) for values in
+            ([*full, 0, 0], [*full, 0, 0], [*no_arrival, 1, 0], [*no_arrival, 0, 1], [*no_arrival, 0, 0])]
+    schema = "origin string, carrier string, dest string, " + ", ".join(f"{c} int" for c in fields)
+    got = delays.exclusion_summary(spark.createDataFrame(rows, schema)).collect()
+    assert [tuple(r) for r in got] == [("A", 5, 2, 1, 1, 1)]

@@ -17,7 +17,8 @@ repeatable and independent of partitioning, unlike ``randomSplit``.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tarmac.functions.columns import is_delayed, percentage, split_bucket
+from tarmac.session import materialize
 
 # Raw numeric features, in vector order.
 NUMERIC_FEATURES = ["year", "month", "day_of_month", "day_of_week", "hour", "distance"]
@@ -136,6 +138,31 @@ def train_delay_model(train: DataFrame, reg_param: float = 0.0, max_iter: int =
     return Pipeline(stages=[*stages, delay_classifier(reg_param, max_iter, tol)]).fit(train)
 
 
+def cross_validated_losses(train: DataFrame, penalties: Sequence[float], fold: str = "fold") -> DataFrame:
+    """``penalty, log_loss``: each penalty's mean log-loss on rows its models haven't seen.
+
+    A model per penalty and value of ``fold`` is fitted to the rows of the other
+    folds, with features scaled to unit deviation for the penalty. The encoding is
+    shared: a destination that a model's rows lack has a constant slot there, which
+    weighs nothing. Rows in fewer than two folds give an empty result.
+    """
+    encoded = encoding_pipeline().fit(train).transform(train).select(fold, "label", "features")
+    encoded = materialize(encoded)
+    folds = sorted(r[0] for r in encoded.select(fold).distinct().collect())
+    if len(folds) < 2:
+        return encoded.select(F.lit(0.0).alias("penalty"), F.lit(0.0).alias("log_loss")).limit(0)
+    losses = []
+    for held_out in folds:
+        others, own = encoded.where(F.col(fold) != held_out), encoded.where(F.col(fold) == held_out)
+        for penalty in penalties:
+            scored = delay_classifier(penalty, max_iter=1000, tol=1e-8).fit(others).transform(own)
+            # Margin against the label; ln(1 + e^x) without overflow.
+            against = (1 - 2 * F.col("label")) * vector_to_array("rawPrediction")[1]
+            loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+            losses.append(scored.select(F.lit(float(penalty)).alias("penalty"), loss.alias("loss")))
+    return reduce(DataFrame.unionAll, losses).groupBy("penalty").agg(F.avg("loss").alias("log_loss"))
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """Names of the model's feature slots: the six numbers, ``dest=CODE``…, ``dest=?``."""
     return [*NUMERIC_FEATURES, *model.stages[1].labelsArray[0], UNSEEN_DEST]

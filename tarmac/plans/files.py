@@ -16,15 +16,28 @@ from tarmac.operators import delays, geo
 from tarmac.operators import model as m
 from tarmac.plans.common import carrier_chart, resolve_origin
 from tarmac.plans.model import training_copy
-from tarmac.session import materialize
+from tarmac.session import fresh_path, materialize
 from tarmac.sources.airports import read_airport_file
-from tarmac.sources.flight_text import ingest_flights, scan_lines
-from tarmac.sources.tables import spread_over_cores
+from tarmac.sources.flight_text import archive_header, ingest_flights, scan_lines
+from tarmac.sources.tables import spread_over_cores, write_table
 
 
 def flights_from_files(spark: SparkSession, flight_files: str) -> DataFrame:
-    """Typed flights with label and hour from raw on-time text files."""
-    return ingest_flights(spread_over_cores(scan_lines(spark, flight_files)))
+    """Typed flights with label and hour from raw on-time text files.
+
+    The header is the first line of the first file by name.
+    """
+    return ingest_flights(spread_over_cores(scan_lines(spark, flight_files)), archive_header(spark, flight_files))
+
+
+def load_flight_archive(spark: SparkSession, flight_files: str, out_path: str | None = None) -> DataFrame:
+    """Write the flights of a folder of monthly files, compressed or not, as one table.
+
+    The table goes to ``out_path``, or to a new folder under the shared
+    checkpoint folder. Repeated lines stay; header and malformed lines are dropped.
+    """
+    flights = flights_from_files(spark, flight_files).drop("line_id")
+    return write_table(flights, out_path or fresh_path(spark, "flight_archive"))
 
 
 def airport_map_from_files(spark: SparkSession, flight_files: str, airport_file: str,

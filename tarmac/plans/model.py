@@ -16,7 +16,7 @@ distributed fit.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -35,6 +35,9 @@ from tarmac.sources.tables import write_table
 # hour 21. Callers pass the weights of their own stored model.
 EVENING_RULE_WEIGHTS = {"year": -0.001, "hour": 0.1}
 
+# Penalties compared, and the folds of the training flights that compare them.
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
 
 # Rows per partition of a training table. Every L-BFGS iteration runs one
 # task per partition, so small tables get few partitions and large ones
@@ -337,3 +340,26 @@ def network_delay_model(spark: SparkSession, data_dir: str, model_path: str | No
         model = m.network_pipeline().fit(train)
         model.write().save(model_path or fresh_path(spark, "network_delay_model"))
     return m.fit_per_origin(m.predict_delay(model, rows))
+
+
+def tune_delay_model(spark: SparkSession, data_dir: str, origin: str | None = None,
+                     penalties: Sequence[float] = PENALTIES, model_path: str | None = None) -> DataFrame:
+    """Choose the penalty of the origin's model by cross-validation on its training flights.
+
+    Small destinations overfit without a penalty. Returns ``penalty``, ``log_loss``
+    and ``best`` (the least loss; of equal ones the largest penalty). The model
+    fitted to all training flights with the best penalty is kept at ``model_path``,
+    by default a new folder under the shared checkpoint folder. With too few flights
+    to compare there is no result and no model.
+    """
+    rows = m.with_label(_with_known_hour(_origin_records(spark, data_dir, origin)))
+    rows = rows.select("record_id", *m.NUMERIC_FEATURES, "dest", "label")
+    train = m.train_test_split(rows, "record_id").where(F.col("split") == "train")
+    train = training_copy(train.withColumn("fold", F.col("bucket") % FOLDS))
+    losses = materialize(m.cross_validated_losses(train, penalties))
+    best = losses.orderBy("log_loss", F.desc("penalty")).first()
+    if best is None:
+        return losses.withColumn("best", F.lit(False))
+    model = m.train_delay_model(train, best["penalty"], max_iter=1000, tol=1e-8)
+    model.write().save(model_path or fresh_path(spark, "tuned_delay_model"))
+    return losses.withColumn("best", F.col("penalty") == F.lit(best["penalty"]))

@@ -98,6 +98,23 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
                     "value"))
 
 
+def archive_header(spark: SparkSession, path: str) -> str | None:
+    """The first line of the first file by name (None when there is no file).
+
+    Splits of a read are numbered by size, so the smallest ``line_id`` of several
+    files may belong to any of them. Only the named file's first split is read.
+    """
+    text = spark.read.text(path)
+    files = text.inputFiles()
+    if not files:
+        return None
+    name, file = min((f.rsplit("/", 1)[-1], f) for f in files)
+    # The file's name prunes the files to read; names can repeat between folders.
+    first = text.where((F.col("_metadata.file_name") == F.lit(name)) & (F.input_file_name() == F.lit(file))
+                       & (F.col("_metadata.file_block_start") == 0)).first()
+    return None if first is None else first["value"]
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the value split at every comma, empty fields kept."""
     return lines.withColumn("fields", F.split(F.col("value"), ",", -1))

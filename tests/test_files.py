@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tarmac.operators import delays, geo
 from tarmac.plans import files
 from tarmac.sources.airports import parse_airport_lines
-from tarmac.sources.flight_text import ingest_flights
+from tarmac.sources.flight_text import archive_header, ingest_flights
 from tests.conftest import assert_same_rows
+from tests.fixtures import FLIGHT_LINES, HEADER
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,20 @@ def test_chart_heatmap_and_model_from_files(spark, raw):
     ev = files.model_evaluation_from_files(spark, flight_glob).first()
     assert ev["tp"] + ev["tn"] + ev["fp"] + ev["fn"] == ev["n"]
     assert ev["n"] > 0 and 0 <= ev["accuracy"] <= 100
+
+
+def test_archive_header_is_the_first_line_by_name(spark, tmp_path):
+    # Made-up files: the later one is larger and starts with another header.
+    folder = tmp_path / "down loads"
+    folder.mkdir()
+    record = FLIGHT_LINES[1]
+    (folder / "a 1.csv").write_text(f"{HEADER}\r\n{record}\r\n", newline="")
+    (folder / "b.csv.bz2").write_bytes(bz2.compress("\n".join(["other", HEADER, *[record] * 500]).encode()))
+    assert archive_header(spark, str(folder)) == HEADER
+    loaded = files.load_flight_archive(spark, str(folder))
+    assert "line_id" not in loaded.columns and loaded.count() == 501
+    assert files.load_flight_archive(spark, str(folder), str(tmp_path / "table")).distinct().count() == 1
+
+
+def test_archive_of_no_files_is_an_empty_table(spark, tmp_path):
+    assert files.load_flight_archive(spark, str(tmp_path)).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,61 @@ def test_network_model_expects_as_many_late_departures_as_it_saw(spark, sf001):
     for r in report:
         assert abs(r["expected_train"] - r["n_train_delayed"]) <= 1 + r["n_train"] / 50
         assert (r["accuracy"] is None) == (r["n_test"] == 0)
+
+
+def _fit_by_newton(x, y, penalty):
+    """Weights of least mean log-loss + penalty / 2 * sum((weight * deviation) ** 2)."""
+    deviation = x.std(axis=0, ddof=1)
+    used = deviation > 0
+    z = x[:, used] / deviation[used]
+    w = np.zeros(z.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-z @ w))
+        slope = z.T @ (p - y) / len(y) + penalty * w
+        w -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z / len(y) + penalty * np.eye(len(w)), slope)
+    weights = np.zeros(x.shape[1])
+    weights[used] = w / deviation[used]
+    return weights
+
+
+def test_cross_validated_loss_equals_separate_fits(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(i % 3), float(rng.random() < 0.3 + 0.02 * h), 2007, int(rng.integers(1, 13)), int(rng.integers(1, 29)),
+             int(rng.integers(1, 8)), h, 400 + 10 * int(rng.integers(0, 9)), "XYZ"[min(2, i % 7)] if i else "once")
+            for i, h in enumerate(rng.integers(0, 24, 150).tolist())]
+    df = spark.createDataFrame(rows, ["fold", "label", *m.NUMERIC_FEATURES, "dest"])
+    got = {r["penalty"]: r["log_loss"] for r in m.cross_validated_losses(df, (0.01, 1.0)).collect()}
+    codes = sorted({r[-1] for r in rows})
+    x = np.array([[*r[2:8], *(r[-1] == c for c in codes)] for r in rows], float)
+    y, fold = np.array([r[1] for r in rows]), np.array([r[0] for r in rows])
+    for penalty in (0.01, 1.0):
+        losses = []
+        for k in range(3):
+            margin = x[fold == k] @ _fit_by_newton(x[fold != k], y[fold != k], penalty)
+            losses += np.log1p(np.exp((1 - 2 * y[fold == k]) * margin)).tolist()
+        assert math.isclose(got[penalty], np.mean(losses), abs_tol=1e-5)
+    assert m.cross_validated_losses(df.where("fold = 0"), (0.01,)).count() == 0
+
+
+def test_tuned_model_is_kept_with_the_best_penalty(spark, sf001, tmp_path):
+    path = str(tmp_path / "tuned")
+    report = pm.tune_delay_model(spark, sf001, model_path=path).collect()
+    assert {r["penalty"] for r in report} == set(pm.PENALTIES)
+    best = [r for r in report if r["best"]]
+    assert len(best) == 1 and best[0]["log_loss"] == min(r["log_loss"] for r in report)
+    assert pm.saved_model(spark, path).stages[-1].getRegParam() == best[0]["penalty"]
+
+
+def test_held_out_predictions_by_their_own_weights(spark, sf001, origin_fit):
+    model, rows, path = origin_fit
+    weights = {r["feature"]: r["coefficient"] for r in m.coefficients(spark, model).collect()}
+    assert {r["feature"]: r["coefficient"] for r in
+            pm.delay_model_training(spark, sf001, model_path=path).collect()} == weights
+    inputs = {r["line_id"]: r for r in rows.where("split = 'test'").collect()}
+    got = pm.delay_predictions(spark, sf001, model_path=path).collect()
+    assert {r["line_id"] for r in got} == set(inputs)
+    for r in got:
+        row = inputs[r["line_id"]]
+        margin = sum(weights[f] * row[f] for f in m.NUMERIC_FEATURES) + weights.get(f"dest={row['dest']}", weights[m.UNSEEN_DEST])
+        assert math.isclose(r["probability"], 1 / (1 + math.exp(-max(min(margin, 700), -700))), abs_tol=1e-9)
+        assert r["label"] == (row["dep_delay"] > 15) and r["prediction"] == (r["probability"] > 0.5)

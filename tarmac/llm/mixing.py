@@ -23,6 +23,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 KEY_RANGES = 4096
+# Bytes up to which a table with a row per source is sent to every executor.
+MOST_SENT = 10 << 20
 
 
 def text_quality(text: Column, size: Column) -> Column:
@@ -70,6 +72,17 @@ def _range(key: Column) -> Column:
     return F.floor(KEY_RANGES * (1 - F.exp(-key))).cast("int")
 
 
+def _per_source(rows: DataFrame) -> DataFrame:
+    """``rows`` (one per source ``of``), to be sent to all executors if they are small.
+
+    Documents then stay where they are, however many one source has. With more
+    sources than that, both sides are shuffled and large sources split.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("of"), F.lit(0)) + 200)).first()[0] or 0
+    return F.broadcast(rows) if size <= MOST_SENT else rows
+
+
 def mixing_plan(keyed: DataFrame, **targets) -> DataFrame:
     """Per source: sizes, target, epochs, and the last ``order`` taken once more.
 
@@ -90,14 +103,15 @@ def mixing_plan(keyed: DataFrame, **targets) -> DataFrame:
            .join(plan, F.col("source").eqNullSafe(F.col("of")))
            .where("rest > 0 and before < rest and before + size >= rest")
            .select("of", "range", "before", "rest"))
-    inside = keyed.join(cut, F.col("source").eqNullSafe(F.col("of"))
+    inside = keyed.join(_per_source(cut), F.col("source").eqNullSafe(F.col("of"))
                         & (_range(F.col("order.key")) == F.col("range")))
     running = Window.partitionBy("source").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     taken = (inside.withColumn("middle", F.col("before") + F.sum("size").over(running) - F.col("size") / 2)
              .groupBy("source").agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("order"))).alias("last"),
                                     F.first("range").alias("range")))
-    return (plan.join(taken.withColumnRenamed("source", "at"), F.col("of").eqNullSafe(F.col("at")), "left")
-            .select("of", "source_size", "target", "epochs", "range", "last"))
+    return _per_source(
+        plan.join(taken.withColumnRenamed("source", "at"), F.col("of").eqNullSafe(F.col("at")), "left")
+        .select("of", "source_size", "target", "epochs", "range", "last"))
 
 
 def _keyed(docs: DataFrame, seed: int) -> DataFrame:

@@ -23,7 +23,7 @@ BUCKET_BITS = 14
 DIMENSIONS = 16
 # Labelled texts of one language that are sampled for training, on average.
 TEXTS_PER_LANGUAGE = 400
-# More values than this in the language column are taken for an error.
+# Languages that one model learns, the most frequent ones.
 MOST_LANGUAGES = 500
 # Bytes handled at once in a long text.
 PIECE = 1 << 20
@@ -147,13 +147,12 @@ def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANG
     """Train on a sample of ``docs`` (``doc_id``, ``text``, ``lang``); null languages are left out.
 
     About ``texts_per_language`` texts of each language are drawn by a hash of
-    their id. Executors turn them into bucket shares, of bounded size whatever a
+    their id. Of more than ``MOST_LANGUAGES`` values of ``lang``, the most frequent
+    are learned, equally frequent ones in code point order. Executors turn them into bucket shares, of bounded size whatever a
     text's length; only those reach the driver.
     """
     labelled = docs.where("lang is not null and doc_id is not null and text is not null")
-    counts = labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     if not counts:
         return train([], [], [])
     n = F.create_map(*[F.lit(x) for row in counts for x in row])[F.col("lang")]
@@ -205,7 +204,9 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
     score is high enough for about one error in 100).
 
     A null text, or one without a letter, is ``und`` with score 0, and so is every
-    text when no language can be learned. Rows that repeat are predicted alike.
+    text when no language can be learned. With more than ``MOST_LANGUAGES`` (500)
+    values of ``lang``, only the most frequent are learned and predicted; every row
+    still gets a prediction. Rows that repeat are predicted alike.
     Other columns are ignored; an empty table gives an empty result.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))

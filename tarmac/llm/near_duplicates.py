@@ -23,7 +23,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -114,8 +114,13 @@ def _links(sets: list[np.ndarray], similarity: float, miss: float) -> Iterator[t
             waiting = np.setdiff1d(waiting, found, assume_unique=True)
 
 
+def _row_key(doc_id: str, text: str) -> Column:
+    """The row's doc_id, or a hash of its text without one."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(F.col(text).cast("binary")))
+
+
 def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``bands`` (both null for empty sets)."""
+    """``doc_id``, ``key``, ``n_shingles``, ``set_id`` and ``bands`` (both null for empty sets)."""
     def rows(batches):
         require_stable_hash()
         for batch in batches:
@@ -126,10 +131,11 @@ def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
                 names.append(_fingerprint(shingles) if len(shingles) else None)
                 bands.append(_band_hashes(signature(shingles)) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(rows, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+                [batch.column("doc_id"), batch.column("key"), pa.array(counts, pa.int64()), pa.array(names, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "key", "n_shingles", "set_id", "bands"])
+    texts = docs.select(F.col("doc_id").cast("long"), _row_key("doc_id", "text").alias("key"),
+                        F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(rows, "doc_id long, key long, n_shingles long, set_id binary, bands array<long>")
 
 
 def _clusters(classes: DataFrame) -> DataFrame:
@@ -144,15 +150,15 @@ def _clusters(classes: DataFrame) -> DataFrame:
 def _blocks(classes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Each clustered class with the tasks (``cluster``, ``i``, ``j``) that compare it."""
     members = (clusters.join(classes, clusters["node"] == classes["set_id"])
-               .select("set_id", "first_id", "n_shingles", F.col("component").alias("cluster")))
+               .select("set_id", "first_key", "n_shingles", F.col("component").alias("cluster")))
     cost = F.sum(F.col("n_shingles") + CLASS_COST)
     sizes = members.groupBy("cluster").agg(F.ceil(cost / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
     return (members.join(sizes, "cluster").withColumn("own", own)
-            .select("set_id", "first_id", "cluster", "own", F.explode(other).alias("other"))
-            .select("set_id", "first_id", "cluster", F.least("own", "other").alias("i"),
+            .select("set_id", "first_key", "cluster", "own", F.explode(other).alias("other"))
+            .select("set_id", "first_key", "cluster", F.least("own", "other").alias("i"),
                     F.greatest("own", "other").alias("j")))
 
 
@@ -173,16 +179,44 @@ def _verified_links(docs: DataFrame, blocks: DataFrame, shingle_words: int, simi
         found = _links([np.frombuffer(s, np.uint64) for s in group["shingles"]], similarity, miss)
         return pd.DataFrame([(names[x], names[y]) for x, y in found], columns=["a", "b"])
 
-    wanted = blocks.select(F.col("first_id").alias("id")).distinct()
-    texts = (docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-             .join(wanted, "id", "left_semi"))
-    members = texts.mapInArrow(sets, "id long, found_id binary, shingles binary")
-    met = blocks.join(members, (blocks["first_id"] == members["id"])
+    wanted = blocks.select(F.col("first_key").alias("id")).distinct()
+
+    def texts(rows: DataFrame) -> DataFrame:
+        return (rows.select(_row_key("doc_id", "text").alias("id"), F.col("text").cast("binary").alias("text"))
+                .join(wanted, "id", "left_semi"))
+
+    # Copies without a doc_id share their key; one of them is enough.
+    members = texts(docs.where("doc_id is not null")).unionByName(
+        texts(docs.where("doc_id is null")).distinct())
+    members = members.mapInArrow(sets, "id long, found_id binary, shingles binary")
+    met = blocks.join(members, (blocks["first_key"] == members["id"])
                       & (blocks["set_id"] == members["found_id"]))
     return (met.select("cluster", "i", "j", "set_id", "shingles").groupBy("cluster", "i", "j")
             .applyInPandas(verify, "a binary, b binary"))
 
 
+def _judged(docs: DataFrame, shingle_words: int, similarity: float, miss: float) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` and the row's ``key``."""
+    sketches = materialize(_sketch(docs, shingle_words))
+    classes = materialize(
+        sketches.where("set_id is not null").groupBy("set_id")
+        .agg(F.min("doc_id").alias("first_id"), F.coalesce(F.min("doc_id"), F.min("key")).alias("first_key"),
+             F.min("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+    blocks = materialize(_blocks(classes, _clusters(classes)))
+    links = materialize(_verified_links(docs, blocks, shingle_words, similarity, miss))
+    groups = connected_components(links)
+    grouped = (classes.join(groups, classes["set_id"] == groups["node"], "left")
+               .select("set_id", "first_id", "first_key", F.coalesce("component", "set_id").alias("component")))
+    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"),
+                                             F.min("first_key").alias("kept_key"))
+    found = grouped.join(named, "component").select("set_id", "component_id", "kept_key")
+    stands = F.col("doc_id").isNotNull() | F.col("kept_key").isNull() | (F.col("key") == F.col("kept_key"))
+    return (sketches.join(found, "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                    "key", "kept_key")
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & stands).drop("kept_key"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
                           miss: float = 1e-6) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its group.
@@ -193,37 +227,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     and ``kept`` (this is that document).
 
     Texts without words, and null texts, are linked with nothing and kept. Rows
-    that repeat a doc_id are judged row by row. A row without a doc_id belongs to
-    the group of an equal set of shingles that has one, else to none, and is kept
-    only in the second case. Other columns are ignored; an empty table gives an
-    empty result.
+    that repeat a doc_id are judged row by row. Rows without a doc_id are linked
+    like others. A group in which no row has one has a null ``component_id``, and
+    one of its texts is kept, in each row that has it. Other columns are ignored;
+    an empty table gives an empty result.
     """
-    sketches = materialize(_sketch(docs, shingle_words))
-    classes = materialize(
-        sketches.where("set_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
-             F.first("bands").alias("bands")))
-    with_id = classes.where("first_id is not null")
-    blocks = materialize(_blocks(with_id, _clusters(with_id)))
-    links = materialize(_verified_links(docs, blocks, shingle_words, similarity, miss))
-    groups = connected_components(links)
-    grouped = (classes.join(groups, classes["set_id"] == groups["node"], "left")
-               .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
-    named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = grouped.join(named, "component").select("set_id", "component_id")
-    return (sketches.join(found, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _judged(docs, shingle_words, similarity, miss).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that stand for their near-duplicate group, columns unchanged.
 
-    A row that repeats another's doc_id and text is dropped as well. Rows without a
-    doc_id stay, each text once.
+    A row that repeats another's doc_id and text is dropped as well. A row without a
+    doc_id stays only for a group in which no row has one.
     """
-    no_id = docs.sparkSession.range(1).select(F.lit(None).cast("long").alias("_kept_id"))
-    kept = (near_duplicate_groups(docs, shingle_words, similarity).where("kept and doc_id is not null")
-            .select(F.col("doc_id").alias("_kept_id")).distinct().unionByName(no_id))
-    stay = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["_kept_id"]), "left_semi")
+    kept = (_judged(docs, shingle_words, similarity, 1e-6).where("kept")
+            .select(F.col("key").alias("_kept_key"), F.col("doc_id").isNull().alias("_no_id")).distinct())
+    stay = docs.join(kept, (_row_key("doc_id", "text") == kept["_kept_key"])
+                     & (F.col("doc_id").isNull() == kept["_no_id"]), "left_semi")
     return stay.dropDuplicates(["doc_id", "text"])

@@ -11,12 +11,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.llm import collocations
+from tarmac.llm.clustering import cluster_vectors
 from tarmac.llm.decontamination import contamination
 from tarmac.llm.language import identify_languages
 from tarmac.llm.mixing import mixed_sizes
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.quality import quality_verdicts
+from tarmac.llm.repeated_passages import without_repeated_passages
 from tarmac.llm.sharding import balanced_shards
 from tarmac.llm.token_counts import token_counts
 from tarmac.llm.token_store import stored_documents, write_token_store
@@ -84,3 +88,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by path template."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.phrase_collocations(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from each document as passages of earlier ones, and a digest of the text that is left."""
+    left = without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding vector, and how tightly the clusters hold together."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))

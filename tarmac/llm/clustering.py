@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import materialize
@@ -175,9 +175,9 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 16, steps: int = 3, scal
     names = spark.createDataFrame(
         [(k, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for k, c in enumerate(centroids)],
         "cluster long, centroid_sha256 string")
-    sums = assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
-    everything = assigned.agg(F.try_sum("distance").alias("inertia"))
     # One row per centroid.
-    about = sums.join(names, "cluster").join(F.broadcast(everything))
+    about = (assigned.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+             .withColumn("inertia", F.try_sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+             .join(names, "cluster"))
     return (assigned.join(F.broadcast(about), "cluster")
             .select("vec_id", F.col("cluster").cast("int"), "distance", "cluster_inertia", "inertia", "centroid_sha256"))

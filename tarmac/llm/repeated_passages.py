@@ -7,8 +7,9 @@
    automaton, and the documents are streamed through it, which finds each place of
    each phrase. A shard's automaton is as large as its texts require, however much
    text there is in all.
-3. The windows around those places are compared over all documents: the smallest
-   doc_id in which a window starts keeps its words.
+3. Neighbouring windows around one place of a phrase form a *piece*. Equal pieces are
+   decided together: the smallest doc_id keeps its words. What is left, one piece of
+   each kind, is compared window by window, since pieces can overlap in part.
 
 Copies of a whole text are found first and take no part in this.
 """
@@ -32,8 +33,6 @@ WINDOW = 50
 PHRASE = 8
 # Phrases that one automaton holds; a single document may have more.
 SHARD_PHRASES = 20_000
-# Tasks over which the places of one phrase or window are dealt.
-DEALS = 32
 NO_ID = (1 << 63) - 1
 
 
@@ -85,20 +84,6 @@ def _sketch(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(rows, "doc long, part int, name binary, phrases array<long>")
 
 
-def _shared(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows whose ``key`` occurs in several documents ``doc``, with the ``first`` of these.
-
-    The rows of one key are dealt over several tasks, each of which meets only a line
-    for its part.
-    """
-    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("doc"), F.lit(DEALS)).cast("int"))
-    parts = dealt.groupBy(*key, "deal").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    firsts = (parts.groupBy(*key).agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                                      F.collect_set("deal").alias("deals"))
-              .where("first < last").select(*key, "first", F.explode("deals").alias("deal")))
-    return dealt.join(firsts, [*key, "deal"]).drop("deal")
-
-
 def _automaton(shard: list[tuple[list[bytes], np.ndarray, np.ndarray]]) -> ahocorasick.Automaton:
     """Finds the recurring phrases of a shard's documents, given with the names of their phrases."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -119,28 +104,42 @@ def _located(automaton: ahocorasick.Automaton, words: list[bytes]) -> np.ndarray
     return np.searchsorted(starts, found)
 
 
-def recurring_windows(shard: list[tuple[list[bytes], np.ndarray, np.ndarray]], window: int) -> Iterator[np.ndarray]:
-    """For each document, the starts of the windows whose chosen phrase recurs."""
+def recurring_windows(shard: list[tuple[list[bytes], np.ndarray, np.ndarray]],
+                      window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each document, the starts of windows whose chosen phrase recurs, and where pieces of these begin."""
     automaton = _automaton(shard)
     for words, names, _ in shard:
         recurs = np.full(len(names), np.uint64(2**64 - 1))
         at = _located(automaton, words)
         recurs[at] = names[at]
-        yield np.flatnonzero(chosen_phrases(recurs, window) == chosen_phrases(names, window))
+        chosen = chosen_phrases(names, window)
+        starts = np.flatnonzero(chosen_phrases(recurs, window) == chosen)
+        same = (np.diff(starts) == 1) & (chosen[starts[1:]] == chosen[starts[:-1]])
+        yield starts, np.flatnonzero(np.concatenate([[True], ~same])[:len(starts)])
+
 
+def _pieces(texts: DataFrame, window: int) -> DataFrame:
+    """``doc``, ``part``, ``start``, ``name_a``, ``name_b`` of each piece, and ``a``, ``b`` of its windows.
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """``a``, ``b`` (128 bits that name the window), ``doc``, ``place`` (part of doc, start)."""
+    Two 64-bit numbers name a window, and their scrambled sums name the piece.
+    """
     factors = np.random.default_rng(12).integers(0, 2**63, (2, window), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def found(shard, keys):
-        for (words, _, _), (doc, part), starts in zip(shard, keys, recurring_windows(shard, window)):
-            hashes = mix(_hashes(words))
-            for some in np.array_split(starts, len(starts) // 100_000 + 1):
-                inside = hashes[some[:, None] + np.arange(window)]
-                a, b = (pa.array(mix((inside * f).sum(axis=1)).view(np.int64)) for f in factors)
-                yield pa.RecordBatch.from_arrays(
-                    [a, b, pa.array(np.full(len(some), doc)), pa.array((part << 32) + some)], ["a", "b", "doc", "place"])
+        for (words, _, _), (doc, part), (starts, begins) in zip(shard, keys, recurring_windows(shard, window)):
+            if not len(starts):
+                continue
+            hashes, names = mix(_hashes(words)), np.empty((2, len(starts)), np.uint64)
+            for at in range(0, len(starts), 10_000):
+                inside = hashes[starts[at:at + 10_000, None] + np.arange(window)]
+                names[:, at:at + 10_000] = [mix((inside * f).sum(axis=1)) for f in factors]
+            offsets = pa.array([*begins, len(starts)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(begins), doc)), pa.array(np.full(len(begins), part, np.int32)),
+                 pa.array(starts[begins].astype(np.int32)),
+                 *(pa.array(np.add.reduceat(mix(n), begins).view(np.int64)) for n in names),
+                 *(pa.ListArray.from_arrays(offsets, pa.array(n.view(np.int64))) for n in names)],
+                ["doc", "part", "start", "name_a", "name_b", "a", "b"])
 
     def rows(batches):
         require_stable_hash()
@@ -148,8 +147,9 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
             shard, keys, held = [], [], 0
             for k in range(batch.num_rows):
                 words = batch.column("text")[k].as_py().split()
-                recurring = np.array(batch.column("recurring")[k].values).view(np.uint64)
-                shard.append((words, phrase_names(words), recurring))
+                names = phrase_names(words)
+                recurring = np.unique(chosen_phrases(names, window))[batch.column("recurring")[k].as_py()]
+                shard.append((words, names, recurring))
                 keys.append((batch.column("doc")[k].as_py(), batch.column("part")[k].as_py()))
                 held += len(recurring)
                 if held >= SHARD_PHRASES:
@@ -157,29 +157,55 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
                     shard, keys, held = [], [], 0
             if shard:
                 yield from found(shard, keys)
-    return texts.mapInArrow(rows, "a long, b long, doc long, place long")
+    return texts.mapInArrow(rows, "doc long, part int, start int, name_a long, name_b long, a array<long>, b array<long>")
+
+
+def _firsts(rows: DataFrame, kind: str, *key: str) -> DataFrame:
+    """``key`` and ``first`` doc of what several documents share, as a written table.
+
+    Its size on disk tells the optimizer whether to send it to all tasks or to
+    shuffle both sides of a join with it.
+    """
+    return write_table(rows.groupBy(*key).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                       .where("first < last").drop("last"), fresh_path(rows.sparkSession, kind))
 
 
 def _removals(texts: DataFrame, window: int) -> DataFrame:
-    """``doc``, ``part``, ``starts`` and ``ends`` of the words to remove."""
+    """``doc``, ``part`` and the ``spans`` of words to remove, in order; they may overlap."""
     spark = texts.sparkSession
     sketches = materialize(_sketch(texts, window))
-    copies = materialize(_shared(sketches.select("name", "doc", "part"), "name").where("doc > first")
-                         .select("doc", "part").distinct())
-    chosen = materialize(sketches.join(copies, ["doc", "part"], "left_anti")
-                         .select("doc", "part", F.explode("phrases").alias("phrase")))
-    recurring = write_table(_shared(chosen, "phrase").groupBy("doc", "part")
-                            .agg(F.collect_set("phrase").alias("recurring")), fresh_path(spark, "recurring_phrases"))
-    windows = materialize(_windows(texts.join(recurring, ["doc", "part"]), window))
-    repeated = (_shared(windows, "a", "b").where("doc > first")
-                .groupBy("doc", F.shiftright("place", 32).cast("int").alias("part"))
-                .agg(F.sort_array(F.collect_set(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))).alias("at")))
-    spans = repeated.select(
-        "doc", "part", F.expr(f"filter(at, (x, i) -> i = 0 or x > at[i - 1] + {window})").alias("starts"),
-        F.expr(f"transform(filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + {window}), x -> x + {window})")
-        .alias("ends"))
-    whole = copies.select("doc", "part", F.array(F.lit(0)).alias("starts"), F.array(F.lit(2**31 - 1)).alias("ends"))
-    return write_table(spans.unionByName(whole), fresh_path(spark, "repeated_passages"))
+    copies = write_table(
+        sketches.select("name", "doc", "part").join(_firsts(sketches, "copied_texts", "name"), "name")
+        .where("doc > first").select("doc", "part").distinct(), fresh_path(spark, "copies"))
+    chosen = (sketches.join(copies, ["doc", "part"], "left_anti")
+              .select("doc", "part", F.posexplode("phrases").alias("at", "phrase")))
+    # A document chooses a phrase once, so a phrase that is counted twice recurs.
+    phrases = write_table(chosen.groupBy("phrase").count().where("count > 1").select("phrase"),
+                          fresh_path(spark, "recurring_phrases"))
+    recurring = write_table(chosen.join(phrases, "phrase").groupBy("doc", "part")
+                            .agg(F.sort_array(F.collect_set("at")).alias("recurring")), fresh_path(spark, "recurring"))
+    # Sorted and merged at any size: broadcasting here would save little, and only for small tables.
+    pieces = materialize(_pieces(texts.join(recurring.hint("merge"), ["doc", "part"]), window))
+    judged = pieces.join(_firsts(pieces, "repeated_pieces", "name_a", "name_b"), ["name_a", "name_b"], "left")
+    windows = (judged.where("first is null or doc = first")
+               .select("doc", "part", "start", F.posexplode(F.arrays_zip("a", "b")).alias("k", "w"))
+               .select("doc", "part", (F.col("start") + F.col("k")).alias("start"), "w.a", "w.b"))
+    spans = (windows.join(_firsts(windows, "repeated_windows", "a", "b"), ["a", "b"]).where("doc > first")
+             .select("doc", "part", "start", (F.col("start") + window).alias("end"))
+             .unionByName(judged.where("doc > first").select(
+                 "doc", "part", "start", (F.col("start") + F.size("a") - 1 + window).alias("end")))
+             .unionByName(copies.select("doc", "part", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))))
+    return write_table(spans.groupBy("doc", "part").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")),
+                       fresh_path(spark, "repeated_passages"))
+
+
+def without_spans(words: list[bytes], spans: list[dict]) -> list[bytes]:
+    """``words`` without those from ``start`` up to ``end`` of each span; spans are sorted and may overlap."""
+    kept, at = [], 0
+    for span in spans:
+        kept += words[at:span["start"]]
+        at = max(at, span["end"])
+    return kept + words[at:]
 
 
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -204,20 +230,18 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     def rows(batches):
         for batch in batches:
             counts, removed, left = [], [], []
-            for text, starts, ends in zip(batch.column("text"), batch.column("starts").to_pylist(),
-                                          batch.column("ends").to_pylist()):
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
                 words = (text.as_py() or b"").split()
+                kept = without_spans(words, spans.as_py() or [])
                 counts.append(len(words))
-                for start, end in zip(reversed(starts or []), reversed(ends or [])):
-                    del words[start:end]
-                removed.append(counts[-1] - len(words))
-                left.append(b" ".join(words))
+                removed.append(len(words) - len(kept))
+                left.append(b" ".join(kept))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(left, pa.binary())], ["doc_id", "n_words", "n_removed", "text"])
 
     # The optimizer sends the removals to the texts while they are small, and else meets them by document.
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (texts.join(removals, ["doc", "part"], "left").select("doc_id", "text", "starts", "ends")
+    return (texts.join(removals, ["doc", "part"], "left").select("doc_id", "text", "spans")
             .mapInArrow(rows, f"doc_id {kind}, n_words long, n_removed long, text binary")
             .withColumn("text", F.col("text").cast("string")))

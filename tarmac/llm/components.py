@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from tarmac.session import materialize
 
 
+# Tasks over which the edges of one node are dealt.
+DEALS = 64
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour."""
+    """Link every larger neighbour of a node to the node's smallest neighbour.
+
+    The smallest node of a component ends up with an edge to all others, so its edges
+    are dealt over several tasks, each of which receives the smallest neighbour.
+    """
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
-        "u", F.least("u", "m").alias("m"))
-    return (both.join(smallest, "u").where("v > u")
+    both = both.withColumn("deal", F.pmod(F.xxhash64("v"), F.lit(DEALS)))
+    smallest = (both.groupBy("u", "deal").agg(F.min("v").alias("m"))
+                .groupBy("u").agg(F.min("m").alias("m"), F.collect_set("deal").alias("deals"))
+                .select("u", F.least("u", "m").alias("m"), F.explode("deals").alias("deal")))
+    return (both.join(smallest, ["u", "deal"]).where("v > u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
 
 

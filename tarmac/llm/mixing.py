@@ -22,7 +22,8 @@ from tarmac.session import materialize
 WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
-KEY_RANGES = 4096
+# Ranges into which the keys between a number and its double are divided.
+RANGES_PER_OCTAVE = 256
 # Bytes up to which a table with a row per source is sent to every executor.
 MOST_SENT = 10 << 20
 
@@ -68,12 +69,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def _range(key: Column) -> Column:
-    """Number of the key's range; the ranges follow the order of the keys."""
-    return F.floor(KEY_RANGES * (1 - F.exp(-key))).cast("int")
+    """Number of the key's range; the ranges follow the order of the keys.
+
+    Each range ends 0.3% above its start. Whatever the qualities in a source, no more
+    than 0.1% of exponential keys is expected between two such numbers.
+    """
+    return F.floor(RANGES_PER_OCTAVE * F.log2(F.greatest(key, F.lit(1e-18)))).cast("int")
 
 
-def _per_source(rows: DataFrame) -> DataFrame:
-    """``rows`` (one per source ``of``), to be sent to all executors if they are small.
+def per_source(rows: DataFrame) -> DataFrame:
+    """``rows`` (one per source or language ``of``), to be sent to all executors if they are small.
 
     Documents then stay where they are, however many one source has. With more
     sources than that, both sides are shuffled and large sources split.
@@ -103,13 +108,13 @@ def mixing_plan(keyed: DataFrame, **targets) -> DataFrame:
            .join(plan, F.col("source").eqNullSafe(F.col("of")))
            .where("rest > 0 and before < rest and before + size >= rest")
            .select("of", "range", "before", "rest"))
-    inside = keyed.join(_per_source(cut), F.col("source").eqNullSafe(F.col("of"))
+    inside = keyed.join(per_source(cut), F.col("source").eqNullSafe(F.col("of"))
                         & (_range(F.col("order.key")) == F.col("range")))
     running = Window.partitionBy("source").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     taken = (inside.withColumn("middle", F.col("before") + F.sum("size").over(running) - F.col("size") / 2)
              .groupBy("source").agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("order"))).alias("last"),
                                     F.first("range").alias("range")))
-    return _per_source(
+    return per_source(
         plan.join(taken.withColumnRenamed("source", "at"), F.col("of").eqNullSafe(F.col("at")), "left")
         .select("of", "source_size", "target", "epochs", "range", "last"))
 

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.mixing import per_source
 from tarmac.llm.text_measures import WORD, symbol_count, word_characters
 from tarmac.session import materialize
 
@@ -135,6 +136,13 @@ def _good(labels: DataFrame) -> DataFrame:
             .agg(F.min("quality").alias("quality")).where("quality = 1").select(F.col("doc_id").alias("good_id")))
 
 
+def _examples(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Measured ``rows`` of good documents, each text (``text_hash``) once, since copies prove nothing further."""
+    good = _good(labels)
+    return (rows.where(~base_failed()).join(good, rows["doc_id"] == good["good_id"], "left_semi")
+            .dropDuplicates(["stratum", "text_hash"]))
+
+
 def _judged(rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
     kept = ~base_failed() & (F.col("cutoff").isNull() | (F.col("severity") <= F.col("cutoff")))
     return (rows.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
@@ -155,22 +163,22 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, risk: float = RISK, err
     """
     rows = materialize(
         measured(docs.select("doc_id", "text", "lang"))
-        .select("doc.doc_id", F.col("doc.lang").alias("stratum"), *MEASURES, severity().alias("severity")))
-    good = _good(labels)
-    examples = rows.where(~base_failed()).join(good, rows["doc_id"] == good["good_id"], "left_semi")
-    return _judged(rows, fit_cutoffs(examples, risk, error)).select(
+        .select("doc.doc_id", F.col("doc.lang").alias("stratum"), *MEASURES, severity().alias("severity"),
+                F.xxhash64("doc.text").alias("text_hash")))
+    return _judged(rows, fit_cutoffs(_examples(rows, labels), risk, error)).select(
         "doc_id", *MEASURES, "base_failed", "kept", "severity")
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
     """The rows of ``docs`` that pass, columns unchanged.
 
-    Only labelled documents are measured to find the cutoffs; then all are judged.
+    All documents are measured, those with good labels give the cutoffs, and these are
+    sent to where the documents are: no text is shuffled. Null, repeated and unlabelled
+    rows are judged as by ``quality_verdicts``; an empty table stays empty.
     """
-    good = _good(labels)
-    labelled = docs.join(good, docs["doc_id"] == good["good_id"], "left_semi")
     stratum = F.col("doc.lang").alias("stratum")
-    examples = measured(labelled).where(~base_failed()).select(stratum, severity().alias("severity"))
-    cutoffs = materialize(fit_cutoffs(examples, risk, error))
+    rows = measured(docs.select("doc_id", "text", "lang")).select(
+        "doc.doc_id", stratum, *MEASURES, severity().alias("severity"), F.xxhash64("doc.text").alias("text_hash"))
+    cutoffs = per_source(fit_cutoffs(_examples(rows, labels), risk, error))
     rows = measured(docs).select("doc", stratum, *MEASURES, severity().alias("severity"))
     return _judged(rows, cutoffs).where("kept").select("doc.*")

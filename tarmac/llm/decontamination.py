@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from tarmac.llm.words import LOWER, mix
+from tarmac.session import materialize
 
 WINDOW = 13
 # Benchmark words sent to the executors at once; a larger benchmark takes several scans.
@@ -30,7 +31,6 @@ INDEX_WORDS = 2_000_000
 _CLEAN = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in LOWER)
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLOTS = 22
 
 
 def benchmark_words(text: bytes | None) -> list[bytes]:
@@ -38,53 +38,70 @@ def benchmark_words(text: bytes | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """Windows of benchmark items: a hash filter first, then the words themselves."""
+    """Windows of benchmark items: sorted hashes, and the words to confirm a hit with.
+
+    Takes 16 bytes for each benchmark word and an entry for each distinct one.
+    """
 
     def __init__(self, window: int = WINDOW):
         self.window = window
-        self.n_words = 0
         self.numbers: dict[bytes, int] = {}
-        self.items: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-        self.filters: dict[int, np.ndarray] = {}
+        self.items: list[str] = []
+        self.words: list[np.ndarray] = []
+        self.n_words = 0
+        # By length of the window: its hashes in order, and where each begins in ``words``.
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def add(self, item: str, words: list[bytes]) -> None:
-        length = min(self.window, len(words))
-        if not length:
-            return
-        ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]
-        self.n_words += len(ids)
-        for start in range(len(ids) - length + 1):
-            self.items[length][tuple(ids[start:start + length])].add(item)
+        if words:
+            self.items.append(item)
+            self.words.append(np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint32))
+            self.n_words += len(words)
 
     def freeze(self) -> WindowIndex:
-        """Build the filters; call once all items are added."""
-        self.items = {length: dict(windows) for length, windows in self.items.items()}
-        for length, windows in self.items.items():
-            slots = np.zeros(1 << _SLOTS, bool)
-            slots[self._slots(np.array(list(windows), np.uint64).reshape(-1), length)[::length]] = True
-            self.filters[length] = slots
+        """Sort the windows; call once all items are added."""
+        lengths = np.array([len(w) for w in self.words])
+        self.starts = np.cumsum(lengths) - lengths
+        found = defaultdict(list)
+        for start, words in zip(self.starts, self.words):
+            length = min(self.window, len(words))
+            hashes = self._hashes(words, length)
+            found[length].append((hashes, np.arange(start, start + len(hashes), dtype=np.uint32)))
+        for length, parts in found.items():
+            hashes, places = map(np.concatenate, zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], places[order]
+        self.words = np.concatenate(self.words)
         return self
 
     @staticmethod
-    def _slots(ids: np.ndarray, length: int) -> np.ndarray:
+    def _hashes(ids: np.ndarray, length: int) -> np.ndarray:
         last = len(ids) - length + 1
+        ids = ids.astype(np.uint64)
         total = ids[:last].copy()
         for k in range(1, length):
             total *= _MULTIPLIER
             total += ids[k:last + k]
-        return (mix(total) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        return mix(total)
 
     def find(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which words lie in an occurrence of a window, and the items concerned."""
         hit, found = np.zeros(len(words) + 1, np.int64), set()
-        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words)).view(np.uint64)
-        for length, windows in self.items.items():
+        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint32, len(words))
+        for length, (known, places) in self.windows.items():
             if len(ids) < length:
                 continue
-            for start in np.flatnonzero(self.filters[length][self._slots(ids, length)]):
-                items = windows.get(tuple(ids[start:start + length].tolist()))
-                if items:
-                    found |= items
+            # A window with a word that no item has can't be one of theirs.
+            unknown = np.concatenate([[0], np.cumsum(ids == 0)])
+            at = np.flatnonzero(unknown[length:] == unknown[:-length])
+            if not len(at):
+                continue
+            hashes = self._hashes(ids, length)[at]
+            first, last = np.searchsorted(known, hashes), np.searchsorted(known, hashes, "right")
+            for start, low, high in zip(at[first < last], first[first < last], last[first < last]):
+                same = [p for p in places[low:high] if np.array_equal(self.words[p:p + length], ids[start:start + length])]
+                if same:
+                    found.update(self.items[k] for k in np.searchsorted(self.starts, same, "right") - 1)
                     hit[start] += 1
                     hit[start + length] -= 1
         return np.cumsum(hit[:-1]) > 0, found
@@ -188,7 +205,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
 
     ``remove="documents"`` drops each document in which at least one word in 20
     lies in a benchmark window. ``remove="spans"`` keeps every document and cuts
-    all hit words out of ``text``; a column ``n_chars``, if there, is counted anew.
+    all hit words out of ``text``, again and again until no passage is left, also none
+    that the words around a cut would form; a column ``n_chars``, if there, is counted
+    anew. Null texts and rows that repeat are treated as by ``contamination``.
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
@@ -209,7 +228,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
             yield pa.RecordBatch.from_arrays(
                 [pa.StructArray.from_arrays(fields, fields=list(doc.type))], ["doc"])
 
-    cleaned = scanned.select("doc", "spans").mapInArrow(cut, StructType([scanned.schema["doc"]])).select(*back)
+    while True:
+        scanned = materialize(scanned.select("doc", "spans"))
+        if scanned.where("size(spans) > 0").isEmpty():
+            break
+        cleaned = scanned.mapInArrow(cut, StructType([scanned.schema["doc"]]))
+        scanned = _scanned(cleaned, benchmark, window, index_words)
+    cleaned = scanned.select(*back)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned

@@ -13,6 +13,7 @@ before the shuffle and does not overload one reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tarmac.functions.columns import is_delayed, scheduled_hour
 from tarmac.sources.records import is_valid_flight
 
 HOURS = range(25)
+# Columns with the minutes of arrival delay by cause.
+CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 
 
 def with_hour(flights: DataFrame) -> DataFrame:
@@ -166,10 +169,12 @@ def hourly_carryover(flights: DataFrame) -> DataFrame:
     pairs = (hours.withColumn("_before", before).where(F.col("_before.hour") == F.col("hour") - 1)
              .select("origin", F.col("_before.later").alias("earlier"), "later"))
     varies = (F.min("earlier") < F.max("earlier")) & (F.min("later") < F.max("later"))
+    # ``corr`` would divide by zero for constant delays before ``varies`` is looked at.
+    correlation = F.try_divide(F.covar_pop("earlier", "later"), F.stddev_pop("earlier") * F.stddev_pop("later"))
     return pairs.groupBy("origin").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.avg(F.col("later") - F.col("earlier")).alias("avg_change"),
-        F.when(varies, F.corr("earlier", "later")).alias("correlation"))
+        F.when(varies, correlation).alias("correlation"))
 
 
 def punctuality_report(flights: DataFrame) -> DataFrame:
@@ -178,8 +183,7 @@ def punctuality_report(flights: DataFrame) -> DataFrame:
     Takes landed records with one row per flight. Shares and means cover the
     flights with a departure delay and are null when there are none.
     """
-    minutes = [F.coalesce(F.sum(f"{cause}_delay"), F.lit(0)).alias(f"{cause}_minutes")
-               for cause in ("carrier", "weather", "nas", "security", "late_aircraft")]
+    minutes = [F.coalesce(F.sum(cause), F.lit(0)).alias(cause.replace("_delay", "_minutes")) for cause in CAUSES]
     counts = flights.groupBy("origin", "year", "month").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
@@ -298,6 +302,32 @@ def delay_quantiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
                     F.col("_q")[2].cast("int").alias("p99")))
 
 
+def daily_delay_sketches(flights: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """``origin``, ``date``, ``n_flights`` and a mergeable quantile ``sketch`` of the day's delays.
+
+    A sketch keeps a few times ``accuracy`` values at most. Quantiles read from merged
+    sketches stay within about 0.3% of the flights' ranks at the default, however many
+    days are merged.
+    """
+    return (flights.groupBy("origin", F.make_date("year", "month", "day_of_month").alias("date"))
+            .agg(F.count(F.lit(1)).alias("n_flights"),
+                 F.kll_sketch_agg_bigint(F.col("dep_delay").cast("long"), accuracy).alias("sketch")))
+
+
+def period_quantiles(sketches: DataFrame, periods: Sequence[tuple[date, date]]) -> DataFrame:
+    """Median, 90th and 99th percentile delay per period and origin, from daily sketches alone.
+
+    ``periods`` are pairs of first and last date and may overlap.
+    """
+    days = F.array(*[F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for a, b in periods])
+    inside = F.filter(days, lambda p: (p["from_date"] <= F.col("date")) & (F.col("date") <= p["to_date"]))
+    merged = (sketches.withColumn("period", F.explode(inside)).groupBy("period.from_date", "period.to_date", "origin")
+              .agg(F.sum("n_flights").alias("n_flights"), F.kll_merge_agg_bigint("sketch").alias("sketch")))
+    return merged.select("from_date", "to_date", "origin", "n_flights", *[
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("int").alias(name)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
+
+
 def destination_count_estimate(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct destinations per origin (HyperLogLog++)."""
     return (flights.groupBy("origin")

@@ -2,16 +2,21 @@
 
 Landed records arrive more than once. An exact re-delivery repeats a row
 under its ``record_id``; a correction repeats the flight under a new
-``record_id``, loaded later. Both reductions here are hash aggregates with a
-map-side partial step, so even a key holding a large share of all rows is
+``record_id``, loaded later. Both reductions here are sort-based aggregates with
+a map-side partial step, so even a key holding a large share of all rows is
 combined inside each task before it is shuffled; no group is ever collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import is_delayed
+
 from tarmac.sources.records import FLIGHT_KEY
 
 
@@ -45,3 +50,37 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame,
     """
     rows = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
     return latest_versions(rows, key)
+
+
+def delay_report_as_of(records: DataFrame, dates: Sequence[date], key: list[str] = FLIGHT_KEY) -> DataFrame:
+    """Monthly delay figures per origin as known at the start of each of ``dates``.
+
+    A version of a flight is valid from its landing until the next version lands. So
+    each version adds its values on the first date after its landing and takes them
+    back on the first after the next one's. These changes are summed per month and
+    date, and only the sums are carried on to later dates.
+    """
+    days = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    landed = F.col("loaded_at").cast("timestamp_ntz")
+    known = F.size(F.filter(days, lambda d: d.cast("timestamp_ntz") <= landed))
+    versions = (records.groupBy(*key, "loaded_at", "record_id")
+                .agg(F.first("cancelled").alias("cancelled"), F.first("dep_delay").alias("dep_delay"))
+                .withColumn("since", known))
+    after = F.lead("since").over(Window.partitionBy(*key).orderBy("loaded_at", "record_id"))
+    changes = (versions.withColumn("until", F.coalesce(after, F.size(days))).where("since < until")
+               .select("*", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")),
+                                              F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))))
+                       .alias("change")))
+    sign = F.col("change.sign")
+    measures = {"n_flights": sign, "n_cancelled": F.when(F.col("cancelled") == 1, sign).otherwise(0),
+                "n_delayed": F.when(is_delayed("dep_delay"), sign).otherwise(0),
+                "n_departed": F.when(F.col("dep_delay").isNotNull(), sign).otherwise(0),
+                "minutes": F.coalesce(sign * F.col("dep_delay"), F.lit(0))}
+    group = ["origin", "year", "month"]
+    per_date = changes.groupBy(*group, F.col("change.at").alias("at")).agg(
+        *[F.sum(value).alias(name) for name, value in measures.items()])
+    return (per_date.where(F.col("at") < F.size(days))
+            .withColumn("as_of", F.explode(F.slice(days, F.col("at") + 1, F.size(days))))
+            .groupBy("as_of", *group).agg(*[F.sum(name).alias(name) for name in measures]).where("n_flights > 0")
+            .select("as_of", *group, "n_flights", "n_cancelled", "n_delayed",
+                    F.when(F.col("n_departed") > 0, F.col("minutes") / F.col("n_departed")).alias("avg_delay")))

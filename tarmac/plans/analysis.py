@@ -8,19 +8,35 @@ of the valid flights (the analysis was written for a major hub).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import is_delayed, scheduled_hour
-from tarmac.operators import delays, geo
+from tarmac.operators import connections, delays, geo, routes, versions
 from tarmac.operators.sql import ROUTE_MONTH_SQL, run_sql, sql_view
 from tarmac.operators.versions import latest_versions
-from tarmac.plans.common import airports, carrier_chart, record_flights, records, resolve_origin
+from tarmac.plans.common import (
+    airports,
+    carrier_chart,
+    record_flights,
+    records,
+    resolve_origin,
+    trip_requests,
+)
+from tarmac.session import fresh_path
+from tarmac.sources.records import FLIGHT_KEY
+from tarmac.sources.tables import FLEET_RECORDS, read_table, write_table
 
 _FLIGHT_FIELDS = ["record_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
                   "crs_dep_time", "arr_time", "crs_arr_time", "carrier", "dep_delay",
                   "origin", "dest", "distance"]
+# What tells the versions of a flight apart.
+_VERSION = ["loaded_at", "record_id"]
+# A year, a summer and a holiday week.
+PERIODS = ((date(2007, 1, 1), date(2007, 12, 31)), (date(2007, 6, 15), date(2007, 8, 20)),
+           (date(2007, 11, 21), date(2007, 11, 25)))
 
 
 def origin_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +65,7 @@ def route_distance_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_delayed_routes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` routes with the highest mean departure delay."""
-    routes = delays.route_delay_stats(record_flights(spark, data_dir))
-    return delays.top_delayed_routes(routes, n)
+    return delays.top_delayed_routes(delays.route_delay_stats(record_flights(spark, data_dir)), n)
 
 
 def flight_row_counts(spark: SparkSession, data_dir: str, origin: str | None = None) -> DataFrame:
@@ -149,7 +164,56 @@ def hourly_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_punctuality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly punctuality of every origin, each flight counted once in its latest version."""
-    return delays.punctuality_report(latest_versions(records(spark, data_dir)))
+    needed = records(spark, data_dir).select(*FLIGHT_KEY, *_VERSION, "cancelled", "diverted", "dep_delay",
+                                             *delays.CAUSES)
+    return delays.punctuality_report(latest_versions(needed))
+
+
+def missed_connections(spark: SparkSession, data_dir: str, min_change: int = 20) -> DataFrame:
+    """Inbound routes whose passengers miss their onward flights, each flight in its latest version."""
+    needed = records(spark, data_dir).select(*FLIGHT_KEY, *_VERSION, "crs_arr_time", "dep_delay", "arr_delay")
+    return connections.missed_connections(latest_versions(needed), min_change)
+
+
+def aircraft_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every late departure with the delay its aircraft brought along, and where that delay began."""
+    return connections.delay_chains(read_table(spark, data_dir, FLEET_RECORDS))
+
+
+def connecting_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest way with changes for trip requests without a direct flight."""
+    return connections.trips_with_changes(trip_requests(spark, data_dir), read_table(spark, data_dir, FLEET_RECORDS))
+
+
+def delay_report_as_of(spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """The monthly delay report per airport as it stood at the start of each date.
+
+    By default these are the first days of the months from February 2007 to December 2008.
+    """
+    months = [date(2007 + m // 12, m % 12 + 1, 1) for m in range(1, 24)]
+    return versions.delay_report_as_of(records(spark, data_dir), dates or months)
+
+
+def period_delay_quantiles(spark: SparkSession, data_dir: str, periods: Sequence[tuple[date, date]] = PERIODS,
+                           out_path: str | None = None) -> DataFrame:
+    """Delay quantiles of any periods, answered from one stored summary per origin and date.
+
+    The summaries are written to ``out_path``; ``delays.period_quantiles`` answers
+    further periods from there.
+    """
+    stored = write_table(delays.daily_delay_sketches(record_flights(spark, data_dir)),
+                         out_path or fresh_path(spark, "daily_delays"))
+    return delays.period_quantiles(stored, periods)
+
+
+def route_delay_shifts(spark: SparkSession, data_dir: str, min_days: int = 10, strictness: float = 4.0) -> DataFrame:
+    """When each route's punctuality changed level, and from what to what."""
+    return routes.route_delay_shifts(record_flights(spark, data_dir), min_days, strictness)
+
+
+def fair_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes ranked by the delay to expect, so that small ones don't lead by chance."""
+    return routes.fair_route_ranking(record_flights(spark, data_dir))
 
 
 def record_exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:

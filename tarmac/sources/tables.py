@@ -16,6 +16,7 @@ FLIGHT_RECORDS = "flight_records"
 AIRPORT_LINES = "airport_lines"
 DELAY_REQUESTS = "delay_requests"
 TRIP_REQUESTS = "trip_requests"
+FLEET_RECORDS = "fleet_records"
 
 
 def table_path(root: str, name: str) -> str:

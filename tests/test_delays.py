@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
+import math
+
 import pytest
 
 from tarmac.operators import delays
@@ -116,3 +120,42 @@ def test_exclusion_summary_counts_each_row_once(spark):
     schema = "origin string, carrier string, dest string, " + ", ".join(f"{c} int" for c in fields)
     got = delays.exclusion_summary(spark.createDataFrame(rows, schema)).collect()
     assert [tuple(r) for r in got] == [("A", 5, 2, 1, 1, 1)]
+
+
+def test_carryover_is_null_where_delays_never_vary(spark):
+    rows = [("A", day, hour * 100, 5) for day in (1, 2) for hour in (8, 9, 10)]                  # always 5
+    rows += [("B", 1, 800, 0), ("B", 1, 900, 10), ("B", 2, 800, 10), ("B", 2, 900, 30), ("B", 2, 1100, 99)]
+    rows += [("C", 1, 800, 0), ("C", 1, 1000, 10)]                                               # no pair of hours
+    frame = spark.createDataFrame([(*r, 2007, 3) for r in rows], "origin string, day_of_month int, crs_dep_time int, "
+                                                                 "dep_delay int, year int, month int")
+    got = {r["origin"]: tuple(r)[1:] for r in delays.hourly_carryover(frame).collect()}
+    assert got == {"A": (4, 0.0, None), "B": (2, 15.0, pytest.approx(1.0))}
+
+
+def test_punctuality_report_by_hand(spark):
+    causes = {"carrier_delay": 10, "weather_delay": 0, "nas_delay": 3, "security_delay": 0, "late_aircraft_delay": 7}
+    rows = [("A", 2007, 1, 0, 0, 20, *causes.values()), ("A", 2007, 1, 0, 0, 15, *[None] * 5),
+            ("A", 2007, 1, 1, 0, None, *[None] * 5), ("A", 2007, 2, 0, 1, None, *[None] * 5)]
+    schema = ("origin string, year int, month int, cancelled int, diverted int, dep_delay int, "
+              + ", ".join(f"{c} int" for c in causes))
+    got = sorted(tuple(r) for r in delays.punctuality_report(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("A", 2007, 1, 3, 1, 0, 2, 1, 50.0, 17.5, 10, 0, 3, 0, 7),
+                   ("A", 2007, 2, 1, 0, 1, 0, 0, None, None, 0, 0, 0, 0, 0)]
+
+
+def test_period_quantiles_from_daily_sketches(spark):
+    rows = [("H", (i * 7919) % 5000 - 100, 2007, 1 + i % 12, 1 + i % 25) for i in range(60_000)] + [("S", 7, 2007, 3, 5)]
+    flights = spark.createDataFrame(rows, "origin string, dep_delay int, year int, month int, day_of_month int")
+    periods = [(dt.date(2007, 1, 1), dt.date(2007, 12, 31)), (dt.date(2007, 3, 5), dt.date(2007, 3, 5)),
+               (dt.date(2007, 2, 20), dt.date(2007, 3, 10)), (dt.date(2006, 1, 1), dt.date(2006, 12, 31))]
+    got = delays.period_quantiles(delays.daily_delay_sketches(flights), periods).collect()
+    seen = set()
+    for r in got:
+        values = sorted(d for o, d, *day in rows if o == r["origin"] and r["from_date"] <= dt.date(*day) <= r["to_date"])
+        assert r["n_flights"] == len(values)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            first, last = bisect.bisect_left(values, r[name]) + 1, bisect.bisect_right(values, r[name])
+            assert first <= last
+            assert first <= math.ceil((q + 0.01) * len(values)) and last >= math.floor((q - 0.01) * len(values))
+        seen.add((r["from_date"], r["origin"]))
+    assert seen == {(p[0], "H") for p in periods[:3]} | {(p[0], "S") for p in periods[:3]}

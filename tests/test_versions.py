@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tarmac.operators.versions import dedupe_records, latest_versions, merge_latest
+from tarmac.operators.versions import dedupe_records, delay_report_as_of, latest_versions, merge_latest
 from tarmac.plans import records as pr
 
 SCHEMA = ("record_id bigint, year int, month int, day_of_month int, carrier string, "
@@ -97,3 +97,37 @@ def test_period_that_grew_after_its_merge_is_merged_again(spark, tmp_path):
     assert pr.latest_flight_versions(spark, folder, out_path=table).count() == 2
     landed.where("loaded_at >= '2007-02-10'").write.mode("append").parquet(f"{folder}/flight_records.parquet")
     assert pr.latest_flight_versions(spark, folder, out_path=table).count() == 4
+
+
+def _report(records, dates):
+    """The report, from the records known on each date."""
+    key = ("year", "month", "day_of_month", "carrier", "flight_num", "origin", "dest", "crs_dep_time")
+    rows = set()
+    for day in dates:
+        latest, groups = {}, {}
+        for r in records:
+            if r["loaded_at"] < dt.datetime.combine(day, dt.time()):
+                flight = tuple(r[c] for c in key)
+                if flight not in latest or (r["loaded_at"], r["record_id"]) > (latest[flight]["loaded_at"],
+                                                                              latest[flight]["record_id"]):
+                    latest[flight] = r
+        for r in latest.values():
+            groups.setdefault((day, r["origin"], r["year"], r["month"]), []).append(r)
+        for group, flights in groups.items():
+            delays = [r["dep_delay"] for r in flights if r["dep_delay"] is not None]
+            rows.add((*group, len(flights), sum(r["cancelled"] == 1 for r in flights), sum(d > 15 for d in delays),
+                      round(sum(delays) / len(delays), 9) if delays else None))
+    return rows
+
+
+def test_report_as_of_each_date_equals_that_of_the_records_known_then(spark, sf0001):
+    rows = [(*_row(1, 1, 5, 0), 0), (*_row(1, 1, 5, 0), 0), (*_row(2, 1, 90, 3), 0), (*_row(3, 1, None, 40), 1),
+            (*_row(4, 2, 20, 40), 0), (*_row(9, 3, 16, 28), 0), (*_row(8, 3, 15, 28), 0)]
+    small = spark.createDataFrame(rows, SCHEMA + ", cancelled int")
+    dates = [dt.date(2007, 2, 1), dt.date(2007, 2, 2), dt.date(2007, 2, 4), dt.date(2007, 2, 5), dt.date(2007, 3, 1),
+             dt.date(2007, 3, 2), dt.date(2007, 4, 1)]
+    landed = spark.read.parquet(f"{sf0001}/flight_records.parquet")
+    for records, days in ((small, dates), (landed, [dt.date(2007, m, 1) for m in range(2, 13)] + [dt.date(2009, 1, 1)])):
+        got = [(*tuple(r)[:7], None if r["avg_delay"] is None else round(r["avg_delay"], 9))
+               for r in delay_report_as_of(records, days).collect()]
+        assert len(got) == len(set(got)) and set(got) == _report(records.collect(), days)

@@ -66,21 +66,24 @@ def route_delay_shifts(flights: DataFrame, min_days: int = 10, strictness: float
 
     Returns ``origin``, ``dest``, ``from_date``, ``to_date``, ``n_flights``,
     ``n_delayed``, ``late_pct`` for routes with flights on at least ``min_days`` dates.
-    Flights are summed by date first; a route then has one row per date, whatever its
+    Flights are summed by date first; a route then has one number per date, whatever its
     traffic, and its periods are found in one task.
     """
     days = (flights.groupBy("origin", "dest", F.make_date("year", "month", "day_of_month").alias("date"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_delayed("dep_delay")).alias("late")))
+    routes = (days.groupBy("origin", "dest").agg(F.sort_array(F.collect_list(F.struct("date", "n", "late"))).alias("days"))
+              .where(F.size("days") >= min_days)
+              .select("origin", "dest", *[F.col(f"days.{c}").alias(c) for c in ("date", "n", "late")]))
 
-    def periods(route: pd.DataFrame) -> pd.DataFrame:
-        route = route.sort_values("date", ignore_index=True)
-        starts = best_periods(route["n"].to_numpy(), route["late"].to_numpy(), strictness) if len(route) >= min_days else []
-        ends = [*starts[1:], len(route)]
-        return pd.DataFrame([
-            (route["origin"][0], route["dest"][0], route["date"][start], route["date"][end - 1],
-             route["n"][start:end].sum(), route["late"][start:end].sum()) for start, end in zip(starts, ends)],
-            columns=["origin", "dest", "from_date", "to_date", "n_flights", "n_delayed"])
+    def periods(batches):
+        for batch in batches:
+            found = []
+            for origin, dest, dates, n, late in batch.itertuples(index=False):
+                starts = best_periods(n, late, strictness)
+                found += [(origin, dest, dates[start], dates[end - 1], n[start:end].sum(), late[start:end].sum())
+                          for start, end in zip(starts, [*starts[1:], len(n)])]
+            yield pd.DataFrame(found, columns=["origin", "dest", "from_date", "to_date", "n_flights", "n_delayed"])
 
-    found = days.groupBy("origin", "dest").applyInPandas(
+    found = routes.mapInPandas(
         periods, "origin string, dest string, from_date date, to_date date, n_flights long, n_delayed long")
     return found.withColumn("late_pct", 100 * F.col("n_delayed") / F.col("n_flights"))

@@ -5,8 +5,8 @@
 2. MinHash bands put classes into buckets; each class is tied to the smallest
    class of its buckets. The connected parts of that graph are *clusters*: two
    classes that share any band are in the same cluster.
-3. A cluster's shingle sets meet in one task, or, where the cluster is large,
-   in one task for each two of its blocks. There, signatures are compared in
+3. A cluster's shingle sets meet in one task. A large cluster is compared in
+   blocks, two to a task, or bucket by bucket. There, signatures are compared in
    batches; a pair is dropped as soon as the posterior probability that its
    similarity reaches the threshold falls below ``miss``. Pairs that remain are
    checked on their full sets. Only the links that join parts are returned.
@@ -34,7 +34,7 @@ from tarmac.session import materialize
 BANDS, ROWS = 32, 5
 # Signature entries compared before the posterior is looked at again.
 BATCH = 32
-# Shingles that one block of a large cluster holds; each class counts as 100 more.
+# Shingles that one block of a large cluster or bucket holds; each class counts as 100 more.
 BLOCK_SHINGLES, CLASS_COST = 250_000, 100
 
 
@@ -138,6 +138,13 @@ def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(rows, "doc_id long, key long, n_shingles long, set_id binary, bands array<long>")
 
 
+def _classes(sketches: DataFrame) -> DataFrame:
+    """One row per distinct shingle set, with the first row that has it."""
+    return (sketches.where("set_id is not null").groupBy("set_id")
+            .agg(F.min("doc_id").alias("first_id"), F.coalesce(F.min("doc_id"), F.min("key")).alias("first_key"),
+                 F.min("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+
+
 def _clusters(classes: DataFrame) -> DataFrame:
     """``node`` (a class), ``component`` (its cluster) where classes share a band."""
     buckets = classes.select("set_id", F.explode("bands").alias("bucket"))
@@ -148,17 +155,39 @@ def _clusters(classes: DataFrame) -> DataFrame:
 
 
 def _blocks(classes: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each clustered class with the tasks (``cluster``, ``i``, ``j``) that compare it."""
+    """Each clustered class with the tasks (``part``, ``i``, ``j``) that compare it.
+
+    A part is a whole cluster or, where that sends fewer sets, one bucket of a large
+    cluster. Pages that share a template may all be connected although few pairs of
+    them share a bucket; comparing buckets skips the other pairs.
+    """
+    count = F.ceil(F.sum("cost") / BLOCK_SHINGLES).cast("int").alias("blocks")
+    sent = F.col("n") * F.greatest(F.col("blocks") - 1, F.lit(1))
     members = (clusters.join(classes, clusters["node"] == classes["set_id"])
-               .select("set_id", "first_key", "n_shingles", F.col("component").alias("cluster")))
-    cost = F.sum(F.col("n_shingles") + CLASS_COST)
-    sizes = members.groupBy("cluster").agg(F.ceil(cost / BLOCK_SHINGLES).cast("int").alias("blocks"))
+               .select("set_id", "first_key", F.col("component").alias("cluster"),
+                       (F.col("n_shingles") + CLASS_COST).alias("cost")))
+    sizes = members.groupBy("cluster").agg(F.count("cost").alias("n"), count)
+    members = materialize(members.join(sizes, "cluster").withColumn("sent", sent))
+    shared = (members.where("blocks > 2").drop("blocks").join(classes.select("set_id", "bands"), "set_id")
+              .withColumn("bucket", F.explode("bands")))
+    # Buckets with the same classes are compared once.
+    same = [F.bit_xor(F.xxhash64(F.lit(k), "set_id")).alias(f"same_{k}") for k in (1, 2)]
+    buckets = materialize(
+        shared.groupBy("cluster", "bucket").agg(F.count("cost").alias("n"), count, F.first("sent").alias("whole"), *same)
+        .where("n > 1").groupBy("cluster", "n", "same_1", "same_2")
+        .agg(F.min("bucket").alias("bucket"), F.first("blocks").alias("blocks"), F.first("whole").alias("whole")))
+    split = buckets.groupBy("cluster").agg(F.sum(sent).alias("sent"), F.first("whole").alias("whole")).where("sent < whole")
+    whole = (members.join(split, "cluster", "left_anti")
+             .select("set_id", "first_key", F.col("cluster").alias("part"), "blocks"))
+    by_bucket = (shared.select("set_id", "first_key", "bucket")
+                 .join(buckets.join(split, "cluster", "left_semi").select("bucket", "blocks"), "bucket")
+                 .select("set_id", "first_key", F.col("bucket").cast("string").cast("binary").alias("part"), "blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
-    return (members.join(sizes, "cluster").withColumn("own", own)
-            .select("set_id", "first_key", "cluster", "own", F.explode(other).alias("other"))
-            .select("set_id", "first_key", "cluster", F.least("own", "other").alias("i"),
+    return (whole.unionByName(by_bucket).withColumn("own", own)
+            .select("set_id", "first_key", "part", "own", F.explode(other).alias("other"))
+            .select("set_id", "first_key", "part", F.least("own", "other").alias("i"),
                     F.greatest("own", "other").alias("j")))
 
 
@@ -191,17 +220,14 @@ def _verified_links(docs: DataFrame, blocks: DataFrame, shingle_words: int, simi
     members = members.mapInArrow(sets, "id long, found_id binary, shingles binary")
     met = blocks.join(members, (blocks["first_key"] == members["id"])
                       & (blocks["set_id"] == members["found_id"]))
-    return (met.select("cluster", "i", "j", "set_id", "shingles").groupBy("cluster", "i", "j")
+    return (met.select("part", "i", "j", "set_id", "shingles").groupBy("part", "i", "j")
             .applyInPandas(verify, "a binary, b binary"))
 
 
 def _judged(docs: DataFrame, shingle_words: int, similarity: float, miss: float) -> DataFrame:
     """The columns of ``near_duplicate_groups`` and the row's ``key``."""
     sketches = materialize(_sketch(docs, shingle_words))
-    classes = materialize(
-        sketches.where("set_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.coalesce(F.min("doc_id"), F.min("key")).alias("first_key"),
-             F.min("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+    classes = materialize(_classes(sketches))
     blocks = materialize(_blocks(classes, _clusters(classes)))
     links = materialize(_verified_links(docs, blocks, shingle_words, similarity, miss))
     groups = connected_components(links)

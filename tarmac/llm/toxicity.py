@@ -3,9 +3,9 @@
 The chain predicts one category after another; each model also sees the
 probabilities of the categories before it. While training, those come from models
 that haven't seen the document (out of fold), as they will in use. The last
-category is toxicity itself, as labelled. The kinds of abuse before it are learned
-from toxic documents that contain one of a kind's seed words; the models then find
-further words by themselves.
+category is toxicity itself, as labelled. The kinds of abuse before it are found in
+the labelled documents, in any language: toxic ones with similar telling terms
+form a kind.
 """
 
 from __future__ import annotations
@@ -21,17 +21,15 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 from tarmac.llm.decontamination import benchmark_words
 from tarmac.session import materialize
 
-# Common English words for each kind of abuse, the start of what is learned.
-KINDS = {
-    "name_calling": ("idiot", "moron", "fool", "imbecile", "loser", "clown", "scum"),
-    "contempt": ("stupid", "worthless", "pathetic", "disgusting", "useless", "trash", "dumb"),
-}
+# Kinds of abuse that precede toxicity in the chain.
+KINDS = 3
 TOXIC = "toxic"
 
 # Labelled documents used at most, drawn by a hash of their ids.
 SAMPLE = 20_000
-# Terms that tell toxic documents apart best, and how many documents must have one.
-VOCABULARY, LEAST_DOCUMENTS = 400, 5
+# A term tells toxic documents apart if it is in at least this many documents, and in more
+# toxic ones than its frequency would give, by at least this many standard deviations.
+LEAST_DOCUMENTS, LEAST_EXCESS = 5, 4.0
 # A word's first bytes stand for its stem, so that unseen endings are recognised.
 STEMS = (5, 6)
 FOLDS = 5
@@ -100,6 +98,28 @@ def fit_chain(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> t
     return tuple(models)
 
 
+def group_by_terms(features: np.ndarray, groups: int, steps: int = 20) -> np.ndarray:
+    """A 0/1 column per group of rows with similar terms (spherical k-means).
+
+    Rows without a term are in no group. The first centre is the most typical row,
+    each further one the row least like those before it.
+    """
+    member = np.zeros((len(features), groups))
+    known = np.flatnonzero(features.any(axis=1))
+    if not len(known) or not groups:
+        return member
+    rows = features[known] / np.linalg.norm(features[known], axis=1, keepdims=True)
+    centres = rows[[(rows @ rows.mean(axis=0)).argmax()]]
+    while len(centres) < groups:
+        centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
+    for _ in range(steps):
+        nearest = (rows @ centres.T).argmax(axis=1)
+        sums = np.array([rows[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    member[known, nearest] = 1
+    return member
+
+
 def _labelled_words(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
     """``doc_id``, ``toxic``, ``words`` (distinct) of at most ``sample`` labelled documents.
 
@@ -121,38 +141,40 @@ def _labelled_words(docs: DataFrame, labels: DataFrame, sample: int) -> DataFram
             .mapInArrow(rows, "doc_id long, toxic int, words array<binary>"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, kinds: dict[str, tuple[str, ...]] = KINDS,
-                 sample: int = SAMPLE, vocabulary: int = VOCABULARY) -> ToxicityChain:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, kinds: int = KINDS,
+                 sample: int = SAMPLE) -> ToxicityChain:
     """Train on documents (``doc_id``, ``text``) labelled ``toxic`` 0 or 1 in ``labels``."""
     examples = materialize(_labelled_words(docs, labels, sample))
     n, n_toxic = examples.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    categories = (*kinds, TOXIC)
+    categories = (*(f"kind_{k + 1}" for k in range(kinds)), TOXIC)
     if not 0 < n_toxic < n:
         return ToxicityChain(categories, {}, ())
     # How far a word's toxic documents exceed what its frequency would give, in deviations.
     share = n_toxic / n
     excess = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    top = (examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
-           .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("bad")).where(F.col("n") >= LEAST_DOCUMENTS)
-           .orderBy(excess.desc(), "word").limit(vocabulary).select("word"))
-    words = {bytes(r["word"]): k for k, r in enumerate(top.collect())}
-    seeds = {name: {s.encode() for s in of_kind} for name, of_kind in kinds.items()}
-    wanted = F.array(*map(F.lit, sorted({*words}.union(*seeds.values()))))
+    telling = (examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
+               .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("bad"))
+               .where((F.col("n") >= LEAST_DOCUMENTS) & (excess >= LEAST_EXCESS))
+               .select("word"))
+    words = {word: k for k, word in enumerate(sorted(bytes(r["word"]) for r in telling.collect()))}
+    wanted = F.array(*map(F.lit, words)).cast("array<binary>")
     rows = examples.select("doc_id", "toxic", F.array_intersect("words", wanted).alias("words")).collect()
     rows.sort(key=lambda r: r["doc_id"])
     found = [{bytes(w) for w in r["words"]} for r in rows]
     features = np.array([[w in f for w in words] for f in found], float).reshape(len(rows), len(words))
-    targets = np.array([[*(r["toxic"] and not f.isdisjoint(s) for s in seeds.values()), r["toxic"]]
-                        for r, f in zip(rows, found)], float)
+    toxic = np.array([r["toxic"] for r in rows], float)
+    targets = np.column_stack([np.zeros((len(rows), kinds)), toxic])
+    targets[toxic == 1, :kinds] = group_by_terms(features[toxic == 1], kinds)
     return ToxicityChain(categories, words, fit_chain(features, targets, np.arange(len(rows)) % FOLDS))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
-             kinds: dict[str, tuple[str, ...]] = KINDS) -> DataFrame:
+             kinds: int = KINDS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its toxicity.
 
     Returns ``doc_id``, ``toxic`` (the last probability is at least ``threshold``),
-    ``score`` (that probability) and a probability for each kind of abuse.
+    ``score`` (that probability) and the probabilities ``kind_1``, ... of the kinds of abuse
+    found in the labelled documents.
 
     A null text has no words and is judged by the models' bias, as any text without
     a telling word. Without both toxic and other labelled documents nothing is
@@ -177,5 +199,5 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
                     ["doc_id", "toxic", "score", *chain.categories[:-1]])
 
     schema = StructType([docs.schema["doc_id"], StructField("toxic", BooleanType()), StructField("score", DoubleType()),
-                         *(StructField(name, DoubleType()) for name in kinds)])
+                         *(StructField(name, DoubleType()) for name in chain.categories[:-1])])
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(rows, schema)

@@ -16,16 +16,22 @@ against a constant, with no window over the whole table and no join.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tarmac.functions.columns import mercator_x, mercator_y, score_bucket, sigmoid
 
 # Colour bands of the airport map and of the route map.
 AIRPORT_BANDS = 20
 ROUTE_BANDS = 30
+# Random draws behind a score's interval.
+DRAWS = 500
 # Largest marker area on the airport map.
 MARKER_SCALE = 4000.0
 # Airports labelled on the map: more flights than this, less the exclusions.
@@ -127,6 +133,51 @@ def delay_score(df: DataFrame, column: str = "avg_delay", out: str = "delay_scor
     return zscore(df, column, "_z").withColumn(out, sigmoid("_z")).drop("_z")
 
 
+def redrawn_delays(flights: DataFrame, draws: int = DRAWS) -> DataFrame:
+    """``origin, draw, avg_delay``: each origin's mean delay in random re-draws of the flights.
+
+    In a draw every record counts as often as a Poisson number of mean 1 says, its
+    copies alike. Such numbers of n records add up to one Poisson number of mean n, so
+    flights are first counted by delay and the draws cost the same however many
+    there are. An origin that a draw leaves without flights is missing there. The
+    numbers follow from the origin's code and counts, not from the order of rows.
+    """
+    def redraw(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["dep_delay", "copies"])
+        rng = np.random.default_rng(zlib.crc32(key[0].encode()))
+        n, delay = np.zeros(draws), np.zeros(draws)
+        for at in range(0, len(group), 1000):
+            part = group.iloc[at:at + 1000]
+            times = rng.poisson(part["n"].to_numpy()[:, None], (len(part), draws))
+            times = times * part["copies"].to_numpy(float)[:, None]
+            n += times.sum(axis=0)
+            delay += (times * part["dep_delay"].to_numpy(float)[:, None]).sum(axis=0)
+        drawn = np.flatnonzero(n)
+        return pd.DataFrame({"origin": key[0], "draw": drawn, "avg_delay": delay[drawn] / n[drawn]})
+
+    records = (flights.groupBy("record_id")
+               .agg(F.min(F.struct("origin", "dep_delay")).alias("flight"), F.count(F.lit(1)).alias("copies")))
+    counted = records.groupBy("flight.origin", "flight.dep_delay", "copies").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("origin").applyInPandas(redraw, "origin string, draw int, avg_delay double")
+
+
+def score_intervals(redrawn: DataFrame, airports: DataFrame) -> DataFrame:
+    """``origin, line_no, low, high``: where 95% of a mapped airport's redrawn delay scores lie.
+
+    ``redrawn`` comes from ``redrawn_delays``. Every draw is scored by itself; it holds
+    one row per mapped airport.
+    """
+    d = _directory(airports).select("iata", "line_no")
+    mapped = redrawn.join(d, redrawn["origin"] == d["iata"])
+    draw = Window.partitionBy("draw")
+    mean, dev = F.avg("avg_delay").over(draw), F.stddev_pop("avg_delay").over(draw)
+    scored = (mapped.withColumns({"_mean": mean, "_dev": dev})
+              .withColumn("score", F.when(F.col("_dev") > 0, sigmoid(F.try_divide(F.col("avg_delay") - F.col("_mean"), F.col("_dev"))))))
+    ends = F.percentile("score", F.array(F.lit(0.025), F.lit(0.975)))
+    return (scored.groupBy("origin", "line_no").agg(ends.alias("ends"))
+            .select("origin", "line_no", F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high")))
+
+
 def traffic_scale(df: DataFrame, scale: float = MARKER_SCALE, column: str = "n_flights",
                   out: str = "marker_size") -> DataFrame:
     """Add ``out`` = n * scale / (max n - min n); null when all counts are equal.

@@ -17,12 +17,14 @@ repeatable and independent of partitioning, unlike ``randomSplit``.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    Bucketizer,
     Interaction,
     OneHotEncoder,
     SQLTransformer,
@@ -46,6 +48,8 @@ TRAIN_PERCENT = 70
 WHAT_IF_YEAR = 2007
 WHAT_IF_DAY_OF_MONTH = 2
 UNSEEN_DEST = "dest=?"
+# Bins in which scores are counted before they are calibrated.
+CALIBRATION_BINS = 5000
 
 
 def with_label(flights: DataFrame) -> DataFrame:
@@ -324,6 +328,51 @@ def network_pipeline(max_iter: int = 1000, tol: float = 1e-9) -> Pipeline:
     ])
 
 
+def calibration_steps(scored: DataFrame, bins: int = CALIBRATION_BINS) -> list[tuple[float, float, int, int]]:
+    """``(score_from, score_to, n, n_delayed)`` of each step from score to true probability.
+
+    The steps form the never-falling function of ``probability`` with the least squared
+    error against ``label``. Scores are first counted in about ``bins`` bins of equal
+    size, so what reaches the driver doesn't grow with the flights; the error exceeds the
+    least possible by no more than a bin's share of the rows.
+    """
+    ends = scored.approxQuantile("probability", [k / bins for k in range(1, bins)], 0.1 / bins)
+    counted = (_with_range(scored, "probability", ends).groupBy("range")
+               .agg(F.min("probability"), F.max("probability"), F.count("label"), F.sum("label").cast("bigint"))
+               .orderBy("range").drop("range"))
+    steps: list[tuple[float, float, int, int]] = []
+    for low, high, n, delayed in counted.collect():
+        # A step that is no likelier than the one before joins it.
+        while steps and steps[-1][3] * n >= delayed * steps[-1][2]:
+            before = steps.pop()
+            low, n, delayed = before[0], n + before[2], delayed + before[3]
+        steps.append((low, high, n, delayed))
+    return steps
+
+
+def _with_range(rows: DataFrame, column: str, starts: Sequence[float]) -> DataFrame:
+    """Add ``range``: how many of the distinct ``starts`` are at most ``column``."""
+    starts = sorted(set(starts))
+    if not starts:
+        return rows.withColumn("range", F.lit(0.0))
+    splits = [-math.inf, *starts, math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol="range").transform(rows)
+
+
+def calibrate(scored: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add ``score_from`` and ``calibrated``, the probability of the step that each score falls in.
+
+    ``steps`` holds ``score_from`` and ``probability``, a row per step. Scores below the
+    first step belong to it. Without steps both are null.
+    """
+    known = sorted(steps.select("score_from", "probability").collect())
+    step = _with_range(scored, "probability", [s["score_from"] for s in known[1:]])
+    at = F.col("range").cast("int") + 1
+    for name, values in (("score_from", [s[0] for s in known]), ("calibrated", [s[1] for s in known])):
+        step = step.withColumn(name, F.try_element_at(F.lit(values).cast("array<double>"), at))
+    return step.drop("range")
+
+
 def fit_per_origin(scored: DataFrame) -> DataFrame:
     """Late departures counted and expected per origin, in training and test rows."""
     aggs = []

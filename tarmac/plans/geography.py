@@ -94,6 +94,19 @@ def airport_delay_score(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("origin", "line_no", "n_flights", "avg_delay", "delay_score"))
 
 
+def airport_score_intervals(spark: SparkSession, data_dir: str, draws: int = geo.DRAWS) -> DataFrame:
+    """Each mapped airport's delay score with the range in which it is certain to 95%.
+
+    Airports with few flights have wide ranges: their colour on the map may be chance.
+    """
+    scores = airport_delay_score(spark, data_dir).select("origin", "line_no", "n_flights", "delay_score")
+    redrawn = materialize(geo.redrawn_delays(record_flights(spark, data_dir), draws))
+    ranges = geo.score_intervals(redrawn, airports(spark, data_dir))
+    known = F.col("delay_score").isNotNull()
+    return (scores.join(ranges, ["origin", "line_no"], "left")
+            .withColumns({end: F.when(known, F.col(end)) for end in ("low", "high")}))
+
+
 def route_delay_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative delay score of each mapped route."""
     return geo.delay_score(_route_rows(spark, data_dir, scored=True))

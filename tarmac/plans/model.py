@@ -39,6 +39,9 @@ EVENING_RULE_WEIGHTS = {"year": -0.001, "hour": 0.1}
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 5
 
+# Held-out buckets below this one calibrate the network model, the others test it.
+CALIBRATION_END = 85
+
 # Rows per partition of a training table. Every L-BFGS iteration runs one
 # task per partition, so small tables get few partitions and large ones
 # spread over as many tasks as their size needs.
@@ -321,27 +324,61 @@ def what_if_all_busy_origins(spark: SparkSession, data_dir: str, min_flights: fl
         F.col("prediction").cast("int").alias("prediction"), "accuracy")
 
 
-def network_delay_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train one model on the flights of all origins and report its fit per origin.
-
-    It scores flights from airports too small for a model of their own. The model
-    is kept at ``model_path`` (a new folder under the shared checkpoint folder by
-    default), and one already kept there is reused. ``expected_*`` are sums of
-    predicted probabilities, to compare with the late departures counted.
-    """
+def _network_model(spark: SparkSession, data_dir: str,
+                   model_path: str | None) -> tuple[DataFrame, PipelineModel | None]:
+    """All flights with label and split, and the model kept or newly trained; None without training rows."""
     rows = m.with_label(_with_known_hour(record_flights(spark, data_dir)))
     rows = rows.select("record_id", "origin", *m.NUMERIC_FEATURES, "dest", "label")
     rows = training_copy(m.train_test_split(rows, "record_id"))
     train = rows.where(F.col("split") == "train")
     if train.isEmpty():
-        return m.fit_per_origin(rows.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0.0)}))
+        return rows, None
     model = saved_model(spark, model_path)
     if model is None:
         model = m.network_pipeline().fit(train)
         model.write().save(model_path or fresh_path(spark, "network_delay_model"))
+    return rows, model
+
+
+def network_delay_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train one model on the flights of all origins and report its fit per origin.
+
+    It scores flights from airports too small for a model of their own. The model
+    is kept at ``model_path`` (a new folder under the shared checkpoint folder by
+    default), and one already kept there is reused. ``expected_*`` are sums of
+    predicted probabilities, to compare with the late departures counted.
+    """
+    rows, model = _network_model(spark, data_dir, model_path)
+    if model is None:
+        return m.fit_per_origin(rows.withColumns({"probability": F.lit(0.0), "prediction": F.lit(0.0)}))
     return m.fit_per_origin(m.predict_delay(model, rows))
 
 
+def calibrated_delay_probabilities(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                                   steps_path: str | None = None) -> DataFrame:
+    """Turn the network model's scores into probabilities that hold true, and test them.
+
+    The model learns from 70% of the flights; 15% calibrate it and 15% test the result,
+    split by record. One row per step of the calibration: the scores it covers, its
+    flights and late departures in both parts, and its ``probability``. The steps are
+    kept at ``steps_path`` and the model at ``model_path`` (by default new folders under the
+    shared checkpoint folder); ``operators.model.calibrate`` applies them to scored flights.
+    """
+    rows, model = _network_model(spark, data_dir, model_path)
+    held_out = rows.where(F.col("split") == "test")
+    if model is None:
+        scored = held_out.withColumn("probability", F.lit(0.0)).limit(0)
+    else:
+        scored = materialize(m.predict_delay(model, held_out).select("bucket", "label", "probability"))
+    found = m.calibration_steps(scored.where(F.col("bucket") < CALIBRATION_END))
+    steps = spark.createDataFrame([(*step, step[3] / step[2]) for step in found],
+                                  "score_from double, score_to double, n_fit bigint, n_fit_delayed bigint, probability double")
+    steps = write_table(steps.coalesce(1), steps_path or fresh_path(spark, "delay_calibration"))
+    tested = (m.calibrate(scored.where(F.col("bucket") >= CALIBRATION_END), steps).groupBy("score_from")
+              .agg(F.count("label").alias("n_test"), F.sum("label").cast("bigint").alias("n_test_delayed")))
+    return steps.join(tested, "score_from", "left").fillna(0, ["n_test", "n_test_delayed"])
+
+
 def tune_delay_model(spark: SparkSession, data_dir: str, origin: str | None = None,
                      penalties: Sequence[float] = PENALTIES, model_path: str | None = None) -> DataFrame:
     """Choose the penalty of the origin's model by cross-validation on its training flights.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import EARTH_RADIUS_M
 from tarmac.operators import delays, geo
+from tarmac.plans import geography
 from tarmac.sources.airports import parse_airport_lines
 from tarmac.sources.flight_text import ingest_flights
 from tests.fixtures import AIRPORT_LINES, FLIGHT_LINES, airport_rows, line_rows
@@ -100,3 +102,46 @@ def test_map_labels(spark):
                                "origin string, n_flights bigint")
     got = {r["origin"] for r in geo.busy_airports(df, 60000, ["HNL"]).collect()}
     assert got == {"JFK"}
+
+
+def _draws(rows, draws, rng):
+    """Plain version: every record drawn by itself, its copies with it."""
+    ids = sorted({r[0] for r in rows})
+    for _ in range(draws):
+        times = dict(zip(ids, rng.poisson(1, len(ids))))
+        sums = {}
+        for record, origin, delay in rows:
+            n, total = sums.get(origin, (0, 0))
+            sums[origin] = n + times[record], total + times[record] * delay
+        yield {o: total / n for o, (n, total) in sums.items() if n}
+
+
+def test_score_intervals_equal_drawing_every_record(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, "ABCD"[k % 4], int(rng.normal(5 * (k % 4), 20))) for k in range(400)]
+    rows += [r for r in rows if r[0] % 7 == 0] + [(1000, "E", 30)]
+    flights = spark.createDataFrame(rows, "record_id bigint, origin string, dep_delay int")
+    lines = spark.createDataFrame([(k, c) for k, c in enumerate("ABCDEE")], "line_no bigint, iata string")
+    redrawn = geo.redrawn_delays(flights)
+    got = {(r["origin"], r["line_no"]): (r["low"], r["high"]) for r in geo.score_intervals(redrawn, lines).collect()}
+    scores = {c: [] for c in "ABCDE"}
+    for means in _draws(rows, 4000, rng):
+        listed = [means[c] for c in "ABCDEE" if c in means]
+        for c, mean in means.items():
+            scores[c].append(1 / (1 + math.exp(-(mean - np.mean(listed)) / np.std(listed))))
+    assert set(got) == {(c, k) for k, c in enumerate("ABCDEE")} and got["E", 4] == got["E", 5]
+    for (c, _), ends in got.items():
+        low, high = np.percentile(scores[c], [2.5, 97.5])
+        assert ends == pytest.approx((low, high), abs=(high - low) / 4), c
+    again = geo.score_intervals(geo.redrawn_delays(flights.repartition(5, "dep_delay")), lines).collect()
+    assert {(r["origin"], r["line_no"]): (r["low"], r["high"]) for r in again} == got
+
+
+def test_score_intervals_of_the_map(spark, sf0001):
+    got = {(r["origin"], r["line_no"]): r for r in geography.airport_score_intervals(spark, sf0001).collect()}
+    want = geography.airport_delay_score(spark, sf0001).collect()
+    assert len(got) == len(want)
+    for r in want:
+        found = got[r["origin"], r["line_no"]]
+        assert found["delay_score"] == pytest.approx(r["delay_score"]) and found["n_flights"] == r["n_flights"]
+        assert 0 <= found["low"] <= found["high"] <= 1

@@ -286,3 +286,46 @@ def test_held_out_predictions_by_their_own_weights(spark, sf001, origin_fit):
         margin = sum(weights[f] * row[f] for f in m.NUMERIC_FEATURES) + weights.get(f"dest={row['dest']}", weights[m.UNSEEN_DEST])
         assert math.isclose(r["probability"], 1 / (1 + math.exp(-max(min(margin, 700), -700))), abs_tol=1e-9)
         assert r["label"] == (row["dep_delay"] > 15) and r["prediction"] == (r["probability"] > 0.5)
+
+
+def test_calibration_steps_by_hand(spark):
+    # Late shares by score: 0, 1/2, 1/4 (falls, so joined with the one before), 1.
+    rows = [(0.1, 0), (0.1, 0), (0.2, 1), (0.2, 0), (0.3, 1), (0.3, 0), (0.3, 0), (0.3, 0), (0.9, 1)]
+    scored = spark.createDataFrame([(p, float(y)) for p, y in rows], "probability double, label double")
+    steps = m.calibration_steps(scored)
+    assert steps == [(0.1, 0.1, 2, 0), (0.2, 0.3, 6, 2), (0.9, 0.9, 1, 1)]
+    known = spark.createDataFrame([(s[0], s[3] / s[2]) for s in steps], "score_from double, probability double")
+    new = spark.createDataFrame([(p,) for p in (0.0, 0.15, 0.2, 0.89, 0.9, 1.0)], "probability double")
+    got = [r["calibrated"] for r in m.calibrate(new, known).orderBy("probability").collect()]
+    assert got == [0, 0, 1 / 3, 1 / 3, 1, 1]
+    assert m.calibration_steps(scored.limit(0)) == []
+    assert m.calibrate(new, known.limit(0)).where("calibrated is not null").count() == 0
+
+
+def test_calibration_has_the_least_error_of_rising_functions(spark):
+    rng = np.random.default_rng(5)
+    scores = rng.random(3000).round(3)
+    labels = (rng.random(3000) < scores**2).astype(float)
+    scored = spark.createDataFrame(list(zip(scores.tolist(), labels.tolist())), "probability double, label double")
+    # The least-squares rising function at i: the greatest over starts of the least mean over ends.
+    values = np.unique(scores)
+    n = np.array([(scores == v).sum() for v in values])
+    late = np.array([labels[scores == v].sum() for v in values])
+    ends = np.cumsum(n), np.cumsum(late)
+    means = [(ends[1][a:] - ends[1][a] + late[a]) / (ends[0][a:] - ends[0][a] + n[a]) for a in range(len(values))]
+    best = [max(means[a][i - a:].min() for a in range(i + 1)) for i in range(len(values))]
+    least = np.mean((np.array(best)[np.searchsorted(values, scores)] - labels)**2)
+    steps = m.calibration_steps(scored)
+    error = sum(d - d * d / k for _, _, k, d in steps) / len(scores)
+    assert least - 1e-12 <= error <= least + 0.0005
+
+
+def test_calibrated_probabilities_cover_all_held_out_flights(spark, sf001, tmp_path):
+    got = pm.calibrated_delay_probabilities(spark, sf001, steps_path=str(tmp_path / "steps")).orderBy("score_from").collect()
+    rows = m.with_label(pm._with_known_hour(record_flights(spark, sf001)))
+    rows = m.train_test_split(rows, "record_id").where("bucket >= 70").select("bucket", "label").collect()
+    for names, part in ((("n_fit", "n_fit_delayed"), [r for r in rows if r["bucket"] < 85]),
+                        (("n_test", "n_test_delayed"), [r for r in rows if r["bucket"] >= 85])):
+        assert [sum(r[c] for r in got) for c in names] == [len(part), sum(r["label"] for r in part)]
+    assert all(a["probability"] < b["probability"] and a["score_to"] < b["score_from"] for a, b in zip(got, got[1:]))
+    assert spark.read.parquet(str(tmp_path / "steps")).count() == len(got)

@@ -9,7 +9,7 @@ right, and a least score is set below which a prediction is not accepted.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import LOWER
+from tarmac.session import materialize
 
 UNKNOWN = "und"
 BUCKET_BITS = 14
 DIMENSIONS = 16
-# Labelled texts of one language that are sampled for training, on average.
-TEXTS_PER_LANGUAGE = 400
-# Languages that one model learns, the most frequent ones.
-MOST_LANGUAGES = 500
+# Labelled texts of one language that are sampled for training, on average, and of all
+# languages together, about 10 KB each on the driver.
+TEXTS_PER_LANGUAGE, SAMPLED_TEXTS = 400, 20_000
+# Languages that one model learns, the most frequent ones; more than are spoken.
+MOST_LANGUAGES = 10_000
 # Bytes handled at once in a long text.
 PIECE = 1 << 20
 # Share of accepted predictions that may be wrong.
@@ -62,17 +64,18 @@ def _shares(text: bytes) -> np.ndarray:
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
-    weights: np.ndarray      # per bucket, its embedding's part of each language's logit
+    embeddings: np.ndarray   # a row per bucket
+    output: np.ndarray       # from a mean embedding to a logit per language
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
 
     def logits(self, text: bytes) -> np.ndarray:
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = np.zeros(len(self.output)), 0
         for buckets in subword_buckets(text):
-            total += self.weights[buckets].sum(axis=0, dtype=np.float64)
+            total += self.embeddings[buckets].sum(axis=0, dtype=np.float64)
             n += len(buckets)
-        return total / max(n, 1) + self.bias
+        return total / max(n, 1) @ self.output + self.bias
 
     def predict(self, text: bytes | None) -> tuple[str, float, bool]:
         """Language, score and whether the score suffices."""
@@ -93,7 +96,7 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: list[str]
     """Fit on texts given as bucket numbers with their shares, every fifth for calibration."""
     languages = tuple(sorted(set(labels)))
     if len(languages) < 2:
-        return LanguageModel(languages, np.zeros((1 << BUCKET_BITS, len(languages)), np.float32),
+        return LanguageModel(languages, np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros((1, len(languages))),
                              np.zeros(len(languages)))
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
@@ -123,9 +126,11 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: list[str]
             output -= step * mean.T @ error
             bias -= 0.1 * step * error.sum(axis=0)
             embeddings -= step * 20 * (texts.T @ back)
-    weights = embeddings @ output
-    logits = np.concatenate([dense(kept_out[i:i + batch]) @ weights + bias for i in range(0, len(kept_out), batch)])
-    return _calibrated(LanguageModel(languages, weights, bias), logits, target[kept_out])
+    if len(languages) <= DIMENSIONS:  # The same logits from fewer numbers a bucket.
+        embeddings, output = embeddings @ output, np.eye(len(languages), dtype=np.float32)
+    logits = np.concatenate([dense(kept_out[i:i + batch]) @ embeddings @ output + bias
+                             for i in range(0, len(kept_out), batch)])
+    return _calibrated(LanguageModel(languages, embeddings, output, bias), logits, target[kept_out])
 
 
 def _calibrated(model: LanguageModel, logits: np.ndarray, target: np.ndarray) -> LanguageModel:
@@ -140,24 +145,29 @@ def _calibrated(model: LanguageModel, logits: np.ndarray, target: np.ndarray) ->
     errors = np.cumsum((scores.argmax(axis=1) != target)[order]) / np.arange(1, len(order) + 1)
     right = np.flatnonzero(errors <= ACCEPTED_ERROR)
     least = float(best[order[right[-1]]]) if len(right) else 1.0
-    return LanguageModel(model.languages, model.weights, model.bias, float(temperature), least)
+    return replace(model, temperature=float(temperature), least_score=least)
 
 
 def fit_language_model(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Train on a sample of ``docs`` (``doc_id``, ``text``, ``lang``); null languages are left out.
 
     About ``texts_per_language`` texts of each language are drawn by a hash of
-    their id. Of more than ``MOST_LANGUAGES`` values of ``lang``, the most frequent
-    are learned, equally frequent ones in code point order. Executors turn them into bucket shares, of bounded size whatever a
-    text's length; only those reach the driver.
+    their id, fewer when all languages together would exceed ``SAMPLED_TEXTS``. Of more
+    than ``MOST_LANGUAGES`` values of ``lang``, the most frequent are learned, equally
+    frequent ones in code point order. Executors turn texts into bucket shares, of
+    bounded size whatever a text's length; only those reach the driver.
     """
-    labelled = docs.where("lang is not null and doc_id is not null and text is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    if not counts:
+    labelled = (docs.where("lang is not null and doc_id is not null and text is not null")
+                .select("doc_id", "text", "lang"))
+    counts = materialize(labelled.groupBy("lang").agg(F.count("lang").alias("n"))
+                         .orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES))
+    languages = counts.count()
+    if not languages:
         return train([], [], [])
-    n = F.create_map(*[F.lit(x) for row in counts for x in row])[F.col("lang")]
+    share = min(texts_per_language, SAMPLED_TEXTS / languages)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (labelled.where(draw * n < texts_per_language)
+    # At most one short row per language is sent to the executors.
+    sample = (labelled.join(F.broadcast(counts), "lang").where(draw * F.col("n") < share)
               .select("doc_id", "lang", F.col("text").cast("binary").alias("text")))
 
     def features(batches):
@@ -204,7 +214,7 @@ def identify_languages(docs: DataFrame, folds: int = 5) -> DataFrame:
     score is high enough for about one error in 100).
 
     A null text, or one without a letter, is ``und`` with score 0, and so is every
-    text when no language can be learned. With more than ``MOST_LANGUAGES`` (500)
+    text when no language can be learned. With more than ``MOST_LANGUAGES`` (10,000)
     values of ``lang``, only the most frequent are learned and predicted; every row
     still gets a prediction. Rows that repeat are predicted alike.
     Other columns are ignored; an empty table gives an empty result.

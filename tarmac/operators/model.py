@@ -142,6 +142,13 @@ def train_delay_model(train: DataFrame, reg_param: float = 0.0, max_iter: int =
     return Pipeline(stages=[*stages, delay_classifier(reg_param, max_iter, tol)]).fit(train)
 
 
+def log_loss(label: Column, margin: Column) -> Column:
+    """Natural-log loss of a 0/1 ``label`` scored with ``margin``, the log-odds of 1."""
+    # Margin against the label; ln(1 + e^x) without overflow.
+    against = (1 - 2 * label) * margin
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
 def cross_validated_losses(train: DataFrame, penalties: Sequence[float], fold: str = "fold") -> DataFrame:
     """``penalty, log_loss``: each penalty's mean log-loss on rows its models haven't seen.
 
@@ -160,13 +167,57 @@ def cross_validated_losses(train: DataFrame, penalties: Sequence[float], fold: s
         others, own = encoded.where(F.col(fold) != held_out), encoded.where(F.col(fold) == held_out)
         for penalty in penalties:
             scored = delay_classifier(penalty, max_iter=1000, tol=1e-8).fit(others).transform(own)
-            # Margin against the label; ln(1 + e^x) without overflow.
-            against = (1 - 2 * F.col("label")) * vector_to_array("rawPrediction")[1]
-            loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+            loss = log_loss(F.col("label"), vector_to_array("rawPrediction")[1])
             losses.append(scored.select(F.lit(float(penalty)).alias("penalty"), loss.alias("loss")))
     return reduce(DataFrame.unionAll, losses).groupBy("penalty").agg(F.avg("loss").alias("log_loss"))
 
 
+def backtest_by_month(flights: DataFrame, penalty: float) -> DataFrame:
+    """Each month's flights scored by a model fitted to all earlier months.
+
+    A month has a row when at least two months of ``flights`` precede it and they hold
+    both late and punctual departures. The penalty weighs each feature scaled to unit
+    deviation. ``base_loss`` is the loss of a forecast that gives every flight the
+    earlier months' late share.
+
+    The year's weight is fitted as an intercept, which grows with the year: years differ
+    by so little of their size that the penalty on that weight doesn't matter. The
+    encoding is shared: a destination that the earlier months lack weighs nothing. Fits
+    run one after another, each spread over its rows; what reaches the driver is one
+    row per calendar month.
+    """
+    flights = materialize(with_label(flights).select(*NUMERIC_FEATURES, "dest", "label"))
+    months = (flights.groupBy("year", "month")
+              .agg(F.count("label").alias("n"), F.sum("label").cast("bigint").alias("n_delayed"))
+              .orderBy("year", "month").collect())
+    tested = []
+    for k in range(2, len(months)):
+        n, n_delayed = (sum(month[c] for month in months[:k]) for c in ("n", "n_delayed"))
+        if 0 < n_delayed < n:
+            tested.append((months[k], n, n_delayed, sum(month["year"] * month["n"] for month in months[:k]) / n))
+    if not tested:
+        return flights.select("year", "month", *[F.lit(0).cast("bigint").alias(c) for c in
+                                                 ("n_train", "n_test", "n_test_delayed")],
+                              *[F.lit(0.0).alias(c) for c in ("expected_delayed", "log_loss", "base_loss")]).limit(0)
+    features = VectorAssembler(inputCols=[*NUMERIC_FEATURES[1:], "dest_vec"], outputCol="features")
+    encoded = materialize(features.transform(one_hot_destinations(flights)).select("year", "month", "label", "features"))
+    classifier = delay_classifier(penalty, max_iter=1000, tol=1e-8).setFitIntercept(True)
+    period, results = F.struct("year", "month"), []
+    for month, n, n_delayed, mean_year in tested:
+        own = F.struct(F.lit(month["year"]).alias("year"), F.lit(month["month"]).alias("month"))
+        model = classifier.fit(encoded.where(period < own))
+        scored = model.transform(encoded.where(period == own))
+        margin = vector_to_array("rawPrediction")[1] + model.intercept * (F.col("year") / mean_year - 1)
+        share = n_delayed / n
+        base = F.when(F.col("label") == 1, -math.log(share)).otherwise(-math.log(1 - share))
+        results.append(scored.groupBy("year", "month").agg(
+            F.lit(n).cast("bigint").alias("n_train"), F.count("label").alias("n_test"),
+            F.sum("label").cast("bigint").alias("n_test_delayed"),
+            F.sum(1 / (1 + F.exp(-margin))).alias("expected_delayed"),
+            F.avg(log_loss(F.col("label"), margin)).alias("log_loss"), F.avg(base).alias("base_loss")))
+    return reduce(DataFrame.unionAll, results)
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """Names of the model's feature slots: the six numbers, ``dest=CODE``…, ``dest=?``."""
     return [*NUMERIC_FEATURES, *model.stages[1].labelsArray[0], UNSEEN_DEST]

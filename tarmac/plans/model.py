@@ -39,6 +39,9 @@ EVENING_RULE_WEIGHTS = {"year": -0.001, "hour": 0.1}
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 FOLDS = 5
 
+# Penalty of the models that are tested month by month.
+BACKTEST_PENALTY = 0.1
+
 # Held-out buckets below this one calibrate the network model, the others test it.
 CALIBRATION_END = 85
 
@@ -400,3 +403,13 @@ def tune_delay_model(spark: SparkSession, data_dir: str, origin: str | None = No
     model = m.train_delay_model(train, best["penalty"], max_iter=1000, tol=1e-8)
     model.write().save(model_path or fresh_path(spark, "tuned_delay_model"))
     return losses.withColumn("best", F.col("penalty") == F.lit(best["penalty"]))
+
+
+def delay_model_backtest(spark: SparkSession, data_dir: str, origin: str | None = None,
+                         penalty: float = BACKTEST_PENALTY) -> DataFrame:
+    """Test the origin's model as it would be used: trained on the past months, scored on the next.
+
+    One row per month with at least two earlier ones: its flights and late departures,
+    those the model expected, and the model's log-loss beside that of the past late share.
+    """
+    return m.backtest_by_month(_with_known_hour(_origin_records(spark, data_dir, origin)), penalty)

@@ -329,3 +329,50 @@ def test_calibrated_probabilities_cover_all_held_out_flights(spark, sf001, tmp_p
         assert [sum(r[c] for r in got) for c in names] == [len(part), sum(r["label"] for r in part)]
     assert all(a["probability"] < b["probability"] and a["score_to"] < b["score_from"] for a, b in zip(got, got[1:]))
     assert spark.read.parquet(str(tmp_path / "steps")).count() == len(got)
+
+
+def _least_loss_weights(x, y, penalty):
+    """Weights of the penalised logistic regression without intercept, by Newton steps."""
+    deviation, w = x.std(axis=0, ddof=1), np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = x.T @ (p - y) / len(y) + penalty * deviation**2 * w
+        curve = (x.T * (p * (1 - p))) @ x / len(y) + np.diag(penalty * deviation**2)
+        w -= np.linalg.lstsq(curve, slope, rcond=1e-14)[0]
+    return w
+
+
+@pytest.mark.parametrize("years", [(2007, 2007, 2007, 2007), (2006, 2007, 2007, 2008)])
+def test_backtest_scores_each_month_by_a_model_of_the_earlier_ones(spark, years):
+    rng = np.random.default_rng(5)
+    months, rows = list(zip(years, (3, 4, 5, 6))), []
+    for year, month in months:
+        for _ in range(120):
+            # Flights to ZZZ begin in the last month.
+            dest = str(rng.choice(["CLE", "LAX", "ZZZ"] if month == 6 else ["CLE", "LAX"]))
+            hour = int(rng.integers(5, 23))
+            late = rng.random() < hour / 40 + 0.2 * (dest == "LAX")
+            rows.append((year, month, int(rng.integers(1, 29)), int(rng.integers(1, 8)), hour,
+                         {"CLE": 425, "LAX": 2475, "ZZZ": 900}[dest], dest, 40 if late else 0))
+    flights = spark.createDataFrame(rows, "year int, month int, day_of_month int, day_of_week int, hour int, "
+                                          "distance int, dest string, dep_delay int")
+    got = {(r["year"], r["month"]): r for r in m.backtest_by_month(flights, 0.1).collect()}
+    assert sorted(got) == months[2:]
+    x = np.array([[*r[:6], r[6] == "CLE", r[6] == "LAX"] for r in rows], float)
+    y = np.array([r[7] > 15 for r in rows], float)
+    for k in (2, 3):
+        test, result = slice(120 * k, 120 * (k + 1)), got[months[k]]
+        weights = _least_loss_weights(x[:120 * k], y[:120 * k], 0.1)
+        p, share = 1 / (1 + np.exp(-x[test] @ weights)), y[:120 * k].mean()
+        assert (result["n_train"], result["n_test"], result["n_test_delayed"]) == (120 * k, 120, y[test].sum())
+        assert result["expected_delayed"] == pytest.approx(p.sum(), abs=0.05)
+        assert result["log_loss"] == pytest.approx(-np.log(np.where(y[test] == 1, p, 1 - p)).mean(), abs=1e-4)
+        assert result["base_loss"] == pytest.approx(-np.log(np.where(y[test] == 1, share, 1 - share)).mean())
+
+
+def test_backtest_needs_two_earlier_months_with_both_labels(spark):
+    schema = ("year int, month int, day_of_month int, day_of_week int, hour int, distance int, "
+              "dest string, dep_delay int")
+    punctual = [(2007, month, 1, 1, 9, 425, "CLE", 0) for month in (1, 2, 3)]
+    assert m.backtest_by_month(spark.createDataFrame([], schema), 0.1).collect() == []
+    assert m.backtest_by_month(spark.createDataFrame(punctual, schema), 0.1).collect() == []

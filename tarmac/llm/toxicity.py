@@ -30,6 +30,8 @@ SAMPLE = 20_000
 # A term tells toxic documents apart if it is in at least this many documents, and in more
 # toxic ones than its frequency would give, by at least this many standard deviations.
 LEAST_DOCUMENTS, LEAST_EXCESS = 5, 4.0
+# The most telling terms have a feature each; all further ones share some.
+OWN_FEATURES, SHARED_FEATURES = 150, 50
 # A word's first bytes stand for its stem, so that unseen endings are recognised.
 STEMS = (5, 6)
 FOLDS = 5
@@ -75,13 +77,17 @@ class ToxicityChain:
         """One column per category; each feeds the models behind it."""
         for weights in self.models:
             features = np.column_stack([features, _sigmoid(_with_bias(features) @ weights)])
-        return features[:, len(self.words):]
+        return features[:, -len(self.models):]
 
     def features(self, texts: list[bytes | None]) -> np.ndarray:
-        found = np.zeros((len(texts), len(self.words)))
-        for k, text in enumerate(texts):
-            found[k, [self.words[w] for w in self.words.keys() & terms(text)]] = 1
-        return found
+        return np.array([term_features(self.words, terms(text)) for text in texts], float)
+
+
+def term_features(words: dict[bytes, int], found: set[bytes]) -> np.ndarray:
+    """Which features the terms ``found`` set; ``words`` has the feature of each telling term."""
+    features = np.zeros(max(words.values(), default=-1) + 1, np.uint8)
+    features[[words[w] for w in found if w in words]] = 1
+    return features
 
 
 def fit_chain(features: np.ndarray, targets: np.ndarray, folds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -155,13 +161,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, kinds: int = KINDS,
     telling = (examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
                .agg(F.count("toxic").alias("n"), F.sum("toxic").alias("bad"))
                .where((F.col("n") >= LEAST_DOCUMENTS) & (excess >= LEAST_EXCESS))
-               .select("word"))
-    words = {word: k for k, word in enumerate(sorted(bytes(r["word"]) for r in telling.collect()))}
-    wanted = F.array(*map(F.lit, words)).cast("array<binary>")
-    rows = examples.select("doc_id", "toxic", F.array_intersect("words", wanted).alias("words")).collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    found = [{bytes(w) for w in r["words"]} for r in rows]
-    features = np.array([[w in f for w in words] for f in found], float).reshape(len(rows), len(words))
+               .select("word", excess.alias("excess")))
+    # Terms of a bounded number of documents, each in several of them.
+    ranked = sorted(telling.collect(), key=lambda r: (-r["excess"], r["word"]))
+    words = {bytes(r["word"]): k if k < OWN_FEATURES else OWN_FEATURES + k % SHARED_FEATURES
+             for k, r in enumerate(ranked)}
+
+    def encoded(batches):
+        for batch in batches:
+            rows = [term_features(words, set(found.as_py())).tobytes() for found in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.binary())],
+                                             ["doc_id", "toxic", "features"])
+
+    rows = examples.mapInArrow(encoded, "doc_id long, toxic int, features binary").collect()
+    rows.sort(key=lambda r: (r["doc_id"], bytes(r["features"])))
+    features = np.array([np.frombuffer(r["features"], np.uint8) for r in rows], float)
     toxic = np.array([r["toxic"] for r in rows], float)
     targets = np.column_stack([np.zeros((len(rows), kinds)), toxic])
     targets[toxic == 1, :kinds] = group_by_terms(features[toxic == 1], kinds)

@@ -1,8 +1,7 @@
 """Per-origin delay figures in which each flight counts once, with its latest correction.
 
 Every micro-batch is merged into a stored table with the latest version of each
-flight, of which only the months in the batch are rewritten. The figures of these
-months are then counted anew from the table, so a correction replaces what its flight
+flight. The figures of the months in the batch are then counted anew from the table, so a correction replaces what its flight
 contributed before, even if it lands months later. Merging a batch twice, as after a
 stop, or batches in another order gives the same tables.
 """
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarmac.functions.columns import is_delayed
-from tarmac.plans.records import PARTITION_COLUMNS, merge_batch
+from tarmac.plans.records import PARTITION_COLUMNS, latest_flights, merge_batch, month_sizes
 from tarmac.sources.records import FLIGHT_KEY
 
 _COLUMNS = [*FLIGHT_KEY, "record_id", "loaded_at", "dep_delay"]
@@ -27,9 +26,7 @@ def _merge(table_dir: str):
         batch = batch.select(*_COLUMNS).persist()
         if not batch.isEmpty():
             merge_batch(spark, flights_dir, batch)
-            # As many months as the calendar has.
-            months = F.broadcast(batch.select(*PARTITION_COLUMNS).distinct())
-            (spark.read.parquet(flights_dir).join(months, PARTITION_COLUMNS, "left_semi")
+            (latest_flights(spark, flights_dir, batch.schema, month_sizes(batch)[0])
              .groupBy(*PARTITION_COLUMNS, "origin")
              .agg(F.count("dep_delay").alias("n_flights"), F.count_if(is_delayed("dep_delay")).alias("n_delayed"),
                   F.sum("dep_delay").alias("minutes"))

@@ -99,6 +99,29 @@ def test_period_that_grew_after_its_merge_is_merged_again(spark, tmp_path):
     assert pr.latest_flight_versions(spark, folder, out_path=table).count() == 4
 
 
+def test_few_changes_do_not_rewrite_their_month(spark, tmp_path):
+    def files():
+        return {f.name for f in (tmp_path / "table").glob("year=*/month=*/*.parquet")}
+
+    table = str(tmp_path / "table")
+    rows = [_row(i, i, 5, 0) for i in range(40)]
+    pr.merge_batch(spark, table, spark.createDataFrame(rows, SCHEMA))
+    first = files()
+    for batch in ([_row(100, 1, 60, 9), _row(100, 1, 60, 9)], [_row(101, 1, 70, 12), _row(102, 2, 80, 12)], [_row(99, 1, 1, 3)]):
+        for _ in range(2):
+            pr.merge_batch(spark, table, spark.createDataFrame(batch, SCHEMA))
+        rows += batch
+        landed = spark.createDataFrame(rows, SCHEMA)
+        latest = sorted(map(tuple, latest_versions(landed).collect()))
+        assert files() == first
+        assert sorted(map(tuple, pr.latest_flights(spark, table, landed.schema, {(2007, 1)}).collect())) == latest
+    many = [_row(200 + i, i, 9, 20) for i in range(20)]
+    pr.merge_batch(spark, table, spark.createDataFrame(many, SCHEMA))
+    latest = sorted(map(tuple, latest_versions(spark.createDataFrame(rows + many, SCHEMA)).collect()))
+    assert not files() & first
+    assert sorted(map(tuple, spark.read.parquet(table).select(*landed.columns).collect())) == latest
+
+
 def _report(records, dates):
     """The report, from the records known on each date."""
     key = ("year", "month", "day_of_month", "carrier", "flight_num", "origin", "dest", "crs_dep_time")

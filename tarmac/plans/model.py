@@ -379,7 +379,8 @@ def calibrated_delay_probabilities(spark: SparkSession, data_dir: str, model_pat
     steps = write_table(steps.coalesce(1), steps_path or fresh_path(spark, "delay_calibration"))
     tested = (m.calibrate(scored.where(F.col("bucket") >= CALIBRATION_END), steps).groupBy("score_from")
               .agg(F.count("label").alias("n_test"), F.sum("label").cast("bigint").alias("n_test_delayed")))
-    return steps.join(tested, "score_from", "left").fillna(0, ["n_test", "n_test_delayed"])
+    # With a single step score_from is a constant, which would leave a join without a key.
+    return steps.join(materialize(tested), "score_from", "left").fillna(0, ["n_test", "n_test_delayed"])
 
 
 def tune_delay_model(spark: SparkSession, data_dir: str, origin: str | None = None,
